@@ -30,6 +30,15 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+def staging_like(spark, spec: TableSpec, view_name: str | None = None) -> DataFrame:
+    """An empty table with the target's columns and types, registered as a
+    session view when ``view_name`` is given."""
+    empty = spark.createDataFrame([], spec.schema)
+    if view_name:
+        empty.createOrReplaceTempView(view_name)
+    return empty
+
+
 def violations(spec: TableSpec) -> list[tuple[str, str, Column]]:
     """(column, rule, condition) for every rule of the table; a condition is
     true when the row breaks that rule."""
