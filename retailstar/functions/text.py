@@ -35,9 +35,11 @@ def utf8_bytes(c) -> Column:
     return F.octet_length(_col(c))
 
 
-@pandas_udf(StringType())
-def _nfc(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+def _nfc_udf():
+    # Built as a closure so it is shipped to the Python workers by value.
+    def nfc(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+    return pandas_udf(nfc, StringType())
 
 
 def city_key(c) -> Column:
@@ -49,5 +51,5 @@ def city_key(c) -> Column:
     texts outside ASCII need normalizing, so ASCII values skip Python.
     """
     t = _col(c)
-    composed = F.when(t.rlike(r"^[\x00-\x7F]*$"), t).otherwise(_nfc(t))
+    composed = F.when(t.rlike(r"^[\x00-\x7F]*$"), t).otherwise(_nfc_udf()(t))
     return F.trim(F.regexp_replace(F.lower(composed), r"\s+", " "))
