@@ -46,3 +46,28 @@ def test_quarantine_reasons(spark):
     got = {r.line_no: r.reason for r in bad_lines(_df(spark)).collect()}
     assert got == {3: "missing_key", 4: "missing_key", 5: "malformed", 6: "malformed",
                    7: "malformed", 8: "malformed"}
+
+
+def test_fact_from_landed_lines_joins_per_run_date(spark, tmp_path):
+    import datetime as dt
+    d2 = dt.date(2026, 1, 6)
+    # Made-up landed lines: a repeated order with a conflicting status, an
+    # item with numeric text, an item landing a day later than its order and
+    # a malformed line.
+    lines = [
+        ("orders", D, '{"order_id": "o1", "customer_id": "c1", "order_status": "shipped", "order_purchase_timestamp": "2026-01-04T10:00:00-03:00"}'),
+        ("orders", D, '{"order_status": "delivered", "order_id": "o1", "customer_id": "c1", "order_purchase_timestamp": "2026-01-04T10:00:00-03:00"}'),
+        ("order_items", D, '{"order_id": "o1", "order_item_id": "o1_1", "product_id": "p1", "seller_id": "s1", "price": "9.90", "freight_value": 1}'),
+        ("order_items", d2, '{"order_id": "o1", "order_item_id": "o1_2", "product_id": "p2", "seller_id": "s1", "price": 5, "freight_value": 1}'),
+        ("orders", D, '{"order_id": "o2",'),
+    ]
+    rows = [(f"raw/dt={d}/{feed}-t.json", feed, d, i + 1, line) for i, (feed, d, line) in enumerate(lines)]
+    root = str(tmp_path / "feeds")
+    spark.createDataFrame(rows, "file_name string, feed string, ingest_date date, line_no bigint, line string") \
+        .write.parquet(f"{root}/feed_lines.parquet")
+    from retailstar.plans.landed import fact_from_landed_lines
+    rejects = str(tmp_path / "rejects")
+    got = [tuple(r) for r in fact_from_landed_lines(spark, root, rejects=rejects).collect()]
+    assert got == [(D, "o1_1", "o1", "c1", "p1", "s1", dt.datetime(2026, 1, 4, 13, 0), dt.date(2026, 1, 4),
+                    9.9, 1.0, "delivered")]
+    assert [r.line_no for r in spark.read.parquet(rejects).collect()] == [5]
