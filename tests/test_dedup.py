@@ -18,7 +18,7 @@ def test_null_key_is_one_group(spark):
     assert [tuple(r) for r in got] == [("k", "z"), (None, "a")]
 
 
-def test_reference_cases(spark):
+def test_partial_records_keep_the_first_row(spark):
     customers = spark.createDataFrame(
         [("c1", "City A"), ("c1", "City B"), ("c2", "City C")], "customer_id string, customer_city string")
     out = {r.customer_id: r.customer_city for r in first_per_key(customers, ["customer_id"]).collect()}

@@ -39,7 +39,7 @@ def test_rerun_replaces_only_that_date(spark, tmp_path):
     assert [r.customer_id for r in landing.read_landing_day(spark, raw, CUSTOMERS, D2).collect()] == ["c2"]
 
 
-def test_reference_partial_records_through_the_landing_zone(spark, tmp_path):
+def test_partial_records_through_the_landing_zone(spark, tmp_path):
     raw = tmp_path / "raw" / f"dt={D1}"
     (raw / "customers.json").mkdir(parents=True)
     (raw / "customers.json" / "part-0.json").write_text(
