@@ -8,7 +8,6 @@ its order date as text, with undated rows in the default partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from retailstar.operators.merge import conform
@@ -63,8 +62,3 @@ def stage(spark: SparkSession, out: str) -> dict[str, DataFrame]:
         "dim_product": read_table(spark, f"{out}/dim_product", DIM_PRODUCT),
         "fact_order_items": conform(read_fact(spark, f"{out}/fact_order_items"), FACT_ORDER_ITEMS),
     }
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """Row count of a table as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -39,8 +39,3 @@ def small_root() -> str:
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     return os.path.join(data_dir(), "odd")
-
-
-@pytest.fixture()
-def tmp_out(tmp_path) -> str:
-    return str(tmp_path)
