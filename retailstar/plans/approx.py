@@ -17,6 +17,7 @@ from retailstar.functions import status_key
 from retailstar.operators.enrich import with_category
 from retailstar.operators.fact import FIRST_LOADED_LINES_SQL
 from retailstar.plans.common import fact_lines
+from retailstar.session import shared_dir
 from retailstar.sources import tables
 
 # Estimates below this are recounted exactly (the estimator's error at this
@@ -26,8 +27,11 @@ EXACT_BELOW = 200
 
 def approx_distinct_buyers_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying accounts and exact lines per purchase date."""
+    shared_dir(spark)
+    # Both passes below read this projection; checkpointing it to the shared
+    # folder computes the order lines once instead of once per pass.
     lines = fact_lines(spark, root).where(F.col("order_date_id").isNotNull()).select(
-        F.col("order_date_id").alias("order_date"), "customer_id")
+        F.col("order_date_id").alias("order_date"), "customer_id").checkpoint()
     est = lines.groupBy("order_date").agg(
         F.approx_count_distinct("customer_id", rsd).alias("est"),
         F.count(F.lit(1)).alias("lines"))
