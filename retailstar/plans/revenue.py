@@ -19,6 +19,7 @@ from retailstar.operators.enrich import (CUSTOMER_LOOKUP_SQL, PRODUCT_LOOKUP_SQL
                                          product_lookup, with_category, with_state)
 from retailstar.operators.fact import FIRST_LOADED_LINES_SQL
 from retailstar.plans.common import fact_lines, is_status
+from retailstar.session import shared_dir
 from retailstar.sources import tables
 
 
@@ -451,15 +452,17 @@ def seller_state_reach(spark: SparkSession, root: str) -> DataFrame:
     its lines in its top state (most lines, ties to the smallest code)."""
     lines = with_state(fact_lines(spark, root).where(F.col("seller_id").isNotNull()),
                        tables.customers(spark, root))
-    per_state = lines.groupBy("seller_id", "customer_state").agg(F.count(F.lit(1)).alias("n"))
-    top = per_state.groupBy("seller_id").agg(
+    # A customer has exactly one current state, so a seller's buyers are the
+    # sum of its distinct customers per state: one pass over the lines.
+    per_state = lines.groupBy("seller_id", "customer_state").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("customer_id").alias("b"))
+    out = per_state.groupBy("seller_id").agg(
         F.sum("n").alias("lines"),
         F.count("customer_state").alias("states"),
+        F.sum("b").alias("buyers"),
         F.min(F.when(F.col("customer_state").isNotNull(),
                      F.struct((-F.col("n")).alias("neg"), F.col("customer_state").alias("s"),
                               F.col("n").alias("n")))).alias("top"))
-    buyers = lines.groupBy("seller_id").agg(F.countDistinct("customer_id").alias("buyers"))
-    out = top.join(buyers, "seller_id")
     return out.select("seller_id", "lines", "states", "buyers",
                       F.col("top.s").alias("top_state"),
                       (F.col("top.n") / F.col("lines")).alias("top_share"))
@@ -535,6 +538,10 @@ def category_pairs_in_orders(spark: SparkSession, root: str) -> DataFrame:
     # as a window over this small result, so no join without keys is needed.
     set_counts = (sets.groupBy("cats").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("total", F.sum("n").over(Window.partitionBy())))
+    # Read by both the pair and the single-category counts; a small table,
+    # checkpointed so the order lines behind it are computed once.
+    shared_dir(spark)
+    set_counts = set_counts.checkpoint()
     singles = (set_counts.select(F.explode("cats").alias("c"), "n")
                .groupBy("c").agg(F.sum("n").alias("with_c")))
     pairs = (set_counts
