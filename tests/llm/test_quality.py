@@ -1,5 +1,5 @@
 from corpus import WORD, documents, odd_texts, prose, save
-from retailstar.llm import quality
+from retailstar.llm import quality_rules
 
 
 def statistics(text):
@@ -35,7 +35,7 @@ def corpus(spark, root):
 
 def test_statistics_and_learned_rules(spark, tmp_path):
     texts, extra, root = corpus(spark, tmp_path)
-    rows = {r.doc_id: r for r in quality.judge_documents(spark, root).collect()}
+    rows = {r.doc_id: r for r in quality_rules.judge_documents(spark, root).collect()}
     assert len(rows) == len(texts) + len(extra)
     for i, text in enumerate(texts + extra):
         r, expected = rows[i], statistics(text or "")
@@ -51,7 +51,7 @@ def test_without_labels_only_the_base_test_rejects(spark, tmp_path):
     texts, _, root = corpus(spark, tmp_path)
     docs = spark.read.parquet(f"{root}/documents.parquet")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert quality.learn_rules(docs, none) == []
-    kept = quality.keep_good(docs.withColumnRenamed("lang", "n_words"), none)
+    assert quality_rules.learn_rules(docs, none) == []
+    kept = quality_rules.keep_good(docs.withColumnRenamed("lang", "n_words"), none)
     assert kept.columns == ["doc_id", "text", "n_words", "source", "n_chars"]
     assert kept.where("doc_id < 240 and n_words = 'en'").count() == len(texts)
