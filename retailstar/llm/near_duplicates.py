@@ -164,7 +164,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, n_words: int, similari
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     members = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
+    # Texts are exchanged at any size, so that disk use grows in proportion.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").hint("merge").join(members, "node")
 
     def compare(cluster: pa.Table) -> pa.Table:
         cluster, shingle = cluster.sort_by("node"), Shingler(n_words)
