@@ -156,9 +156,11 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     sample = (labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     rows = with_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-    rows = written(spark, rows.where(~base_failed()).select(
-        (F.col("quality") == 0).cast("int").alias("bad"),
-        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held"), *FEATURES), "quality-sample")
+    # Filtered after writing: earlier, the filter would move below the join and
+    # work out the statistics of every document.
+    rows = written(spark, rows.select(
+        base_failed().alias("failed"), (F.col("quality") == 0).cast("int").alias("bad"),
+        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held"), *FEATURES), "quality-sample").where("not failed")
     quantiles = rows.agg(*(F.percentile_approx(f, QUANTILES, 10_000) for f in FEATURES)).first()
     cuts = {f: sorted(set(q or [])) for f, q in zip(FEATURES, quantiles)}
     rows = written(spark, rows.withColumn("bins", F.array(*(_interval(f, cuts[f]) for f in FEATURES))).coalesce(2),
