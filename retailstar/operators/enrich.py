@@ -6,7 +6,8 @@ lookups are one partial aggregate keyed on the id, so they are as wide as the
 number of customers or products, never the number of lines.  Joining them to
 the lines is left to the optimizer: adaptive execution broadcasts the lookup
 when its measured size is small and otherwise sort-merge joins, splitting
-the partition of a hot product or account.
+the partition of a hot product or account.  Only joins whose sides were both
+exchanged for the join are split, so lookups pass through ``exchanged`` first.
 """
 
 from __future__ import annotations
@@ -55,22 +56,31 @@ def product_lookup(products: DataFrame) -> DataFrame:
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
+def exchanged(lookup: DataFrame) -> DataFrame:
+    """``lookup`` free of the partitioning its aggregation left behind.
+
+    A lookup still partitioned by the join key needs no exchange for the join,
+    and adaptive execution then cannot split a hot key of the other side.
+    """
+    return lookup.hint("rebalance")
+
+
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines plus the normalized category of their product (NULL when none)."""
     lookup = product_lookup(products).select("product_id", "product_category_name")
-    return lines.join(lookup, "product_id", "left")
+    return lines.join(exchanged(lookup), "product_id", "left")
 
 
 def with_state(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines plus the normalized state of their customer (NULL when none)."""
     lookup = customer_lookup(customers).select("customer_id", "customer_state")
-    return lines.join(lookup, "customer_id", "left")
+    return lines.join(exchanged(lookup), "customer_id", "left")
 
 
 def with_person(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines of known persons only, with ``person``."""
     lookup = customer_lookup(customers).select("customer_id", "person")
-    return lines.join(lookup.where(F.col("person").isNotNull()), "customer_id", "inner")
+    return lines.join(exchanged(lookup.where(F.col("person").isNotNull())), "customer_id", "inner")
 
 
 # Reference SQL (DuckDB dialect) for the lookups, used by the tests.

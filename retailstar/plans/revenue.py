@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import cents
-from retailstar.operators.enrich import (CUSTOMER_LOOKUP_SQL, PRODUCT_LOOKUP_SQL,
+from retailstar.operators.enrich import (CUSTOMER_LOOKUP_SQL, PRODUCT_LOOKUP_SQL, exchanged,
                                          product_lookup, with_category, with_state)
 from retailstar.operators.fact import FIRST_LOADED_LINES_SQL
 from retailstar.plans.common import fact_lines, is_status
@@ -420,7 +420,7 @@ def freight_per_kg_by_category(spark: SparkSession, root: str) -> DataFrame:
     category, over lines whose freight and product measures are positive."""
     lines = fact_lines(spark, root).select("product_id", "freight_value")
     lookup = product_lookup(tables.products(spark, root))
-    x = lines.join(lookup, "product_id", "left")
+    x = lines.join(exchanged(lookup), "product_id", "left")
     measures = ["freight_value", "product_weight_g", "product_length_cm",
                 "product_height_cm", "product_width_cm"]
     cond = F.lit(True)
@@ -509,7 +509,7 @@ def price_outliers(spark: SparkSession, root: str, factor: float = 10.0) -> Data
     lines = fact_lines(spark, root).select("order_item_id", "product_id", "price")
     medians = lines.where(F.col("price").isNotNull()).groupBy("product_id").agg(
         F.percentile("price", 0.5).alias("product_median"))
-    return lines.join(medians, "product_id").where(
+    return lines.join(exchanged(medians), "product_id").where(
         F.col("price") > F.col("product_median") * factor).select(
         "order_item_id", "product_id", "price", "product_median")
 
@@ -546,7 +546,7 @@ def category_pairs_in_orders(spark: SparkSession, root: str) -> DataFrame:
                .groupBy("c").agg(F.sum("n").alias("with_c")))
     pairs = (set_counts
              .select(F.posexplode("cats").alias("i", "a"), "cats", "n", "total")
-             .select("a", F.explode(F.slice("cats", F.col("i") + 2, 1 << 20)).alias("b"), "n", "total")
+             .select("a", F.explode(F.slice("cats", F.col("i") + 2, F.size("cats"))).alias("b"), "n", "total")
              .groupBy(F.col("a").alias("category_a"), F.col("b").alias("category_b"))
              .agg(F.sum("n").alias("together"), F.max("total").alias("total")))
     # singles has one row per category: small enough to broadcast.

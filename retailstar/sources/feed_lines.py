@@ -22,20 +22,26 @@ from pyspark.sql.types import DoubleType
 from retailstar.schemas import FEEDS_BY_FILE, FeedSpec
 
 KEY_BY_FEED = {name: spec.key for name, spec in FEEDS_BY_FILE.items()}
+END_MARK = "end of line"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parsed(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``v``, the line as a VARIANT (NULL when not JSON), and
-    ``well_formed``: the whole line is one JSON object."""
-    v = F.expr(f"try_parse_json({text})")
-    body = F.trim(F.col(text))
-    shape = body.startswith("{") & body.endswith("}")
-    return lines.withColumn("v", v).withColumn(
-        "well_formed",
-        F.coalesce(shape & F.col("v").isNotNull()
-                   & F.expr("schema_of_variant(v)").startswith("OBJECT"), F.lit(False)))
+    ``well_formed``: the whole line is one JSON object.
+
+    The parser stops after the first value, so the line is read as the first
+    element of an array: text after the object then breaks the array or moves
+    the end mark from its place.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{END_MARK}"]')))
+    return (lines.withColumn("_whole", whole)
+            .withColumn("v", F.try_variant_get("_whole", "$[0]", "variant"))
+            .withColumn("well_formed", F.coalesce(
+                (F.try_variant_get("_whole", "$[1]", "string") == END_MARK)
+                & F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
+            .drop("_whole"))
 
 
 def field(name: str) -> Column:

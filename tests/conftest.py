@@ -11,10 +11,7 @@ import tempfile
 import pytest
 
 from retailstar.session import build_session
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from tests_support import data_dir
 
 
 @pytest.fixture(scope="session")

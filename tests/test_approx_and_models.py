@@ -63,7 +63,7 @@ def test_sample_is_reproducible_and_about_one_percent(spark, small_root):
 
 def test_kmeans_assigns_every_person_once(spark):
     import os
-    from conftest import data_dir
+    from tests_support import data_dir
     root = os.path.join(data_dir(), "sf0.001")
     seg = models.customer_kmeans_segments(spark, root, k=3)
     feats = models.person_features(spark, root)

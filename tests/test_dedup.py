@@ -18,14 +18,10 @@ def test_null_key_is_one_group(spark):
     assert [tuple(r) for r in got] == [("k", "z"), (None, "a")]
 
 
-def test_partial_records_keep_the_first_row(spark):
-    customers = spark.createDataFrame(
-        [("c1", "City A"), ("c1", "City B"), ("c2", "City C")], "customer_id string, customer_city string")
-    out = {r.customer_id: r.customer_city for r in first_per_key(customers, ["customer_id"]).collect()}
-    assert out == {"c1": "City A", "c2": "City C"}
-    products = spark.createDataFrame([("p1", "Cat A"), ("p1", "Cat B")],
-                                     "product_id string, product_category_name string")
-    assert first_per_key(products, ["product_id"]).count() == 1
+def test_nulls_lose_and_null_keys_form_one_group(spark):
+    rows = [("a", None, 1), ("a", 5, None), ("a", 5, 2), (None, 9, 9), (None, 8, None)]
+    df = spark.createDataFrame(rows, "k string, x int, y int")
+    assert {tuple(r) for r in first_per_key(df, ["k"]).collect()} == {("a", 5, 2), (None, 8, None)}
 
 
 def test_latest_per_key_prefers_newest_date(spark):

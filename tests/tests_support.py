@@ -1,11 +1,17 @@
 """Feed tables built by tests."""
 
 import datetime as dt
+import os
 import random
 
 from retailstar.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 
+def data_dir() -> str:
+    """The folder that holds the test tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def write_feeds(spark, root, customers=(), products=(), orders=(), items=()):
     for spec, rows in ((CUSTOMERS, customers), (PRODUCTS, products), (ORDERS, orders), (ORDER_ITEMS, items)):
         spark.createDataFrame(list(rows), spec.table_schema).write.mode("overwrite").parquet(
