@@ -16,14 +16,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.near_duplicates import MIXERS, _mix
 from retailstar.llm.text import documents, written
 
-WINDOW, GRAM = 50, 12
+WINDOW, GRAM = 50, 20
 BLOCK_BYTES = 4 << 20
 
 
@@ -128,37 +129,52 @@ def _shared_keys(docs: DataFrame) -> DataFrame:
                 if len(keys):
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.repeat(doc, len(keys))], ["key", "doc_id"])
     keys = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "key long, doc_id long")
-    ends = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    return keys.join(ends, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    same = Window.partitionBy("key")
+    shared = keys.select("doc_id", "key", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared")).where("shared")
+    return shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def _shared_regions(packed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The regions of shared keys: doc_id, start, key and their bytes."""
+    """The regions of shared keys: doc_id, start, key and digest.
+
+    The bytes of equal regions come once from each task, with the smallest
+    document of the task, as tasks see their documents in order.
+    """
     def cut(batches):
-        expand = zstandard.ZstdDecompressor().decompress
+        expand, seen = zstandard.ZstdDecompressor().decompress, set()
         for batch in batches:
             for doc, data, wanted in zip(*(batch.column(c) for c in ("doc_id", "data", "keys"))):
                 text = expand(data.as_py())
                 key, first, last = regions(np.frombuffer(text, np.uint8))
                 hit = np.isin(key.view(np.int64), wanted.values.to_numpy())
+                found = [text[a:b + WINDOW] for a, b in zip(first[hit], last[hit])]
+                digests = [xxhash.xxh3_64_intdigest(region) for region in found]
+                for i, digest in enumerate(digests):
+                    if digest in seen:
+                        found[i] = None
+                    seen.add(digest)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(doc, int(hit.sum())), pa.array(first[hit], pa.int32()), pa.array(key[hit].view(np.int64)),
-                     pa.array([text[a:b + WINDOW] for a, b in zip(first[hit], last[hit])], pa.binary())],
-                    ["doc_id", "start", "key", "region"])
-    return packed.join(keys, "doc_id").mapInArrow(cut, "doc_id long, start int, key long, region binary")
+                    [pa.repeat(doc, len(found)), pa.array(first[hit], pa.int32()), pa.array(key[hit].view(np.int64)),
+                     pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(found, pa.binary())],
+                    ["doc_id", "start", "key", "digest", "region"])
+    return packed.join(keys, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        cut, "doc_id long, start int, key long, digest long, region binary")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, the (from, to) byte ranges covered by strings
     that also start in a document with a smaller id; no row without any."""
     spark = docs.sparkSession
-    digest = F.xxhash64("region", F.lit(1))
-    found = written(spark, _shared_regions(_packed(docs), _shared_keys(docs)).withColumn("digest", digest), "regions")
+    found = written(spark, _shared_regions(_packed(docs), _shared_keys(docs)), "regions")
     total = found.agg(F.sum(F.octet_length("region"))).first()[0] or 0
     blocks = F.pmod(F.xxhash64("key"), F.lit(max(1, math.ceil(total / BLOCK_BYTES)))).alias("block")
-    firsts = found.groupBy("key", "digest", "region").agg(F.min("doc_id").alias("owner"))
+    firsts = found.where("region is not null").select("key", "digest", "region", F.col("doc_id").alias("owner"), blocks)
 
     def compare(block: pa.Table) -> pa.Table:
+        # Of a region sent by several tasks, the smallest document's stays.
+        block = block.sort_by([("digest", "ascending"), ("owner", "ascending")])
+        digest = block["digest"].to_numpy()
+        block = block.filter(pa.array(np.concatenate([[True], digest[1:] != digest[:-1]])))
         owners = first_owners(block["region"].to_pylist(), block["owner"].to_numpy())
         rows = []
         for number, least in enumerate(owners):
@@ -167,7 +183,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         number, start, end, owner = (np.array(c, np.int64) for c in (zip(*rows) if rows else [[]] * 4))
         return pa.table({"key": block["key"].take(number), "digest": block["digest"].take(number),
                          "from": start, "to": end, "owner": owner})
-    owned = firsts.select("*", blocks).groupBy("block").applyInArrow(
+    owned = firsts.groupBy("block").applyInArrow(
         compare, "key long, digest long, from long, to long, owner long")
     return (found.select("doc_id", "start", "key", "digest").join(owned, ["key", "digest"]).where("owner < doc_id")
             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"),
