@@ -71,3 +71,12 @@ def test_fact_from_landed_lines_joins_per_run_date(spark, tmp_path):
     assert got == [(D, "o1_1", "o1", "c1", "p1", "s1", dt.datetime(2026, 1, 4, 13, 0), dt.date(2026, 1, 4),
                     9.9, 1.0, "delivered")]
     assert [r.line_no for r in spark.read.parquet(rejects).collect()] == [5]
+
+
+def test_only_a_whole_line_of_one_object_is_well_formed(spark):
+    # Made-up lines around one good object.
+    good = '{"customer_id": "c1"}'
+    lines = {good: True, f"\t{good}": True, f"{good}\r": True, f" {good} \n": True, good + good: False, good + "}": False,
+             f"{good} x {good}": False, f"{good},{good}": False, f"{good},": False, f"\xa0{good}": False, "": False, "[]": False}
+    rows = fl.parsed(spark.createDataFrame([(k,) for k in lines], "line string")).collect()
+    assert {r.line: r.well_formed for r in rows} == lines
