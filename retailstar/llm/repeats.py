@@ -86,9 +86,9 @@ def suffix_array(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
     return np.concatenate(out)
 
 
-def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For every string of ``WINDOW`` bytes in each text, the smallest owner of
-    any text in the list that contains it."""
+def first_owners(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string of ``WINDOW`` bytes in the texts: its text, its start
+    there and the smallest owner of any text that contains it."""
     data = np.frombuffer(b"\0".join(texts) + b"\0" * 8, np.uint8)
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes + 1) - sizes - 1
@@ -107,7 +107,7 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     least = np.minimum.reduceat(owners[owner[order]], group)
     found = np.empty(len(data), np.int64)
     found[order] = np.repeat(least, np.diff(np.append(group, len(order))))
-    return np.split(found[start], np.cumsum(sizes - WINDOW + 1)[:-1])
+    return text, start - begins[text], found[start]
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -175,14 +175,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         block = block.sort_by([("digest", "ascending"), ("owner", "ascending")])
         digest = block["digest"].to_numpy()
         block = block.filter(pa.array(np.concatenate([[True], digest[1:] != digest[:-1]])))
-        owners = first_owners(block["region"].to_pylist(), block["owner"].to_numpy())
-        rows = []
-        for number, least in enumerate(owners):
-            cut = np.flatnonzero(np.diff(least, prepend=-1, append=-1))
-            rows += [(number, a, b + WINDOW - 1, least[a]) for a, b in zip(cut, cut[1:])]
-        number, start, end, owner = (np.array(c, np.int64) for c in (zip(*rows) if rows else [[]] * 4))
-        return pa.table({"key": block["key"].take(number), "digest": block["digest"].take(number),
-                         "from": start, "to": end, "owner": owner})
+        text, start, owner = first_owners(block["region"].to_pylist(), block["owner"].to_numpy())
+        # Consecutive strings of one region with one owner make one span.
+        first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (owner[1:] != owner[:-1])]))
+        last = np.append(first[1:], len(text)) - 1
+        return pa.table({"key": block["key"].take(text[first]), "digest": block["digest"].take(text[first]),
+                         "from": start[first], "to": start[last] + WINDOW, "owner": owner[first]})
     owned = firsts.groupBy("block").applyInArrow(
         compare, "key long, digest long, from long, to long, owner long")
     return (found.select("doc_id", "start", "key", "digest").join(owned, ["key", "digest"]).where("owner < doc_id")
