@@ -11,14 +11,14 @@ which first document.
 
 from __future__ import annotations
 
-import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.near_duplicates import MIXERS, _mix
@@ -28,9 +28,9 @@ WINDOW, GRAM = 50, 20
 BLOCK_BYTES = 4 << 20
 
 
-def _words(data: np.ndarray, count: int, at: int = 0, order: str = "<") -> np.ndarray:
+def _words(data: np.ndarray, count: int, at: int = 0) -> np.ndarray:
     """The eight bytes from each of ``count`` places on, as one integer."""
-    return np.ndarray((count,), f"{order}u8", data.tobytes() if not data.flags.c_contiguous else data, at, (1,))
+    return np.ndarray((count,), "<u8", data, at, (1,))
 
 
 def regions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,8 +60,7 @@ def suffix_array(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
     change = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
     after = change[np.searchsorted(change, np.arange(n))]
     smaller = np.flatnonzero((after < n - 1) & (padded[after + 1] > data))
-    keys = [_words(padded, n, at, ">")[smaller].astype(np.uint64) for at in range(0, depth, 8)]
-    smaller = smaller[np.lexsort(keys[::-1])]
+    smaller = smaller[np.argsort(np.ndarray((n,), f"S{depth}", padded, 0, (1,))[smaller])]
     starts = np.searchsorted(data[smaller], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     if n:
@@ -110,6 +109,19 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np
     return text, start - begins[text], found[start]
 
 
+def _merged(parts: Iterator[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= limit:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """(doc_id, data): texts as compressed bytes, to travel light."""
     def pack(batches):
@@ -128,9 +140,23 @@ def _shared_keys(docs: DataFrame) -> DataFrame:
                 keys = np.unique(regions(np.frombuffer((text.as_py() or "").encode(), np.uint8))[0])
                 if len(keys):
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.repeat(doc, len(keys))], ["key", "doc_id"])
-    keys = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "key long, doc_id long")
-    same = Window.partitionBy("key")
-    shared = keys.select("doc_id", "key", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared")).where("shared")
+
+    def repeated(batches):
+        # A sorted key is shared if the row before or after has it too.  The
+        # last row waits for the next batch.
+        last, seen = None, False
+        for batch in batches:
+            rows = pa.Table.from_batches([last, batch] if last else [batch])
+            if not len(rows):
+                continue
+            key = rows["key"].to_numpy()
+            same = np.concatenate([[seen], key[1:] == key[:-1], [False]])
+            yield from rows.slice(0, len(rows) - 1).filter(pa.array((same[1:] | same[:-1])[:-1])).to_batches()
+            last, seen = rows.slice(len(rows) - 1).combine_chunks().to_batches()[0], bool(same[-2])
+        if seen:
+            yield last
+    keys = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _merged(scan(b)), "key long, doc_id long")
+    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(repeated, "key long, doc_id long")
     return shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
@@ -158,7 +184,7 @@ def _shared_regions(packed: DataFrame, keys: DataFrame) -> DataFrame:
                      pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(found, pa.binary())],
                     ["doc_id", "start", "key", "digest", "region"])
     return packed.join(keys, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        cut, "doc_id long, start int, key long, digest long, region binary")
+        lambda b: _merged(cut(b)), "doc_id long, start int, key long, digest long, region binary")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
