@@ -1,7 +1,7 @@
 """Approximate answers where exact ones cost a full sort or a wide distinct.
 
-* distinct buyers per day: HyperLogLog++ sketches, merged map-side; days
-  whose estimate is small are recounted exactly, so small counts are exact;
+* distinct buyers per day: lines are counted per day and account first, so
+  each day's accounts are then counted exactly without a wide distinct;
 * price quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy-hitter products: counts per product are a partial aggregate, so the
   listed counts are exact and the one-percent threshold is a scalar subquery;
@@ -17,33 +17,18 @@ from retailstar.functions import status_key
 from retailstar.operators.enrich import with_category
 from retailstar.operators.fact import FIRST_LOADED_LINES_SQL
 from retailstar.plans.common import fact_lines
-from retailstar.session import shared_dir
 from retailstar.sources import tables
 
-# Estimates below this are recounted exactly (the estimator's error at this
-# size is far below the margin, so every true count under 100 is covered).
-EXACT_BELOW = 200
 
+def approx_distinct_buyers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buying accounts and lines per purchase date.
 
-def approx_distinct_buyers_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying accounts and exact lines per purchase date."""
-    shared_dir(spark)
-    # Both passes below read this projection; checkpointing it to the shared
-    # folder computes the order lines once instead of once per pass.
-    lines = fact_lines(spark, root).where(F.col("order_date_id").isNotNull()).select(
-        F.col("order_date_id").alias("order_date"), "customer_id").checkpoint()
-    est = lines.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("est"),
-        F.count(F.lit(1)).alias("lines"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("order_date")
-    # One row per small day at most: bounded by the calendar.
-    exact = (lines.join(F.broadcast(small), "order_date", "left_semi")
-             .where(F.col("customer_id").isNotNull())
-             .select("order_date", "customer_id").distinct()
-             .groupBy("order_date").agg(F.count(F.lit(1)).alias("exact")))
-    out = est.join(exact, "order_date", "left")
-    buyers = F.when(F.col("est") < EXACT_BELOW, F.coalesce("exact", F.lit(0))).otherwise(F.col("est"))
-    return out.select("order_date", buyers.cast("bigint").alias("approx_buyers"), "lines")
+    A hot account or day is combined map-side, in both steps.
+    """
+    accounts = fact_lines(spark, root).where(F.col("order_date_id").isNotNull()).groupBy(
+        F.col("order_date_id").alias("order_date"), "customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    return accounts.groupBy("order_date").agg(
+        F.count("customer_id").alias("approx_buyers"), F.sum("lines").alias("lines"))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailstar.functions import parse_purchase_time
+from retailstar.functions import parse_purchase_time, status_key
 from retailstar.operators import enrich
 from retailstar.operators.dedup import first_per_key, latest_per_key
-from retailstar.operators.fact import PURCHASE_TIME_SQL
+from retailstar.operators.fact import FIRST_LOADED_LINES_SQL, PURCHASE_TIME_SQL
+from retailstar.plans.common import fact_lines
 from retailstar.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS
 from retailstar.sources import tables
 
@@ -167,3 +168,52 @@ SELECT product_id, ingest_date, old_category, new_category FROM c
 WHERE k > 1 AND old_category IS DISTINCT FROM new_category"""
 
 
+def stale_order_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose status as loaded differs from their order's latest
+    landed status: loaded lines are never updated.  Case and outer spaces
+    do not count; NULL equals only NULL."""
+    latest = enrich.latest_orders(tables.orders(spark, root)).select(
+        "order_id", F.col("ingest_date").alias("status_date"), status_key("order_status").alias("current_status"))
+    lines = fact_lines(spark, root).select(
+        "order_item_id", "order_id", "load_date", status_key("order_status").alias("loaded_status"))
+    return (lines.join(latest, "order_id").where(~F.col("loaded_status").eqNullSafe(F.col("current_status")))
+            .select("order_item_id", "order_id", "load_date", "loaded_status", "status_date", "current_status"))
+
+
+STALE_ORDER_STATUSES_SQL = "WITH " + FIRST_LOADED_LINES_SQL + """,
+l AS (
+  SELECT order_id, ingest_date AS status_date, lower(trim(order_status)) AS current_status FROM order_feed
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_date DESC, customer_id NULLS LAST,
+    order_status NULLS LAST, order_purchase_timestamp NULLS LAST, landed_at NULLS LAST) = 1)
+SELECT order_item_id, order_id, load_date, lower(trim(order_status)) AS loaded_status, status_date, current_status
+FROM f JOIN l USING (order_id) WHERE lower(trim(order_status)) IS DISTINCT FROM current_status"""
+
+
+ADDRESS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
+
+
+def order_lines_with_address_at_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with the customer's address as known on the run date
+    that loaded it; NULL when the customer had not landed by then.
+
+    Each landed address holds from its run date until the customer's next one,
+    so a line meets at most one and no line is multiplied by the join.
+    """
+    known = _per_run_date(tables.customers(spark, root).where("customer_id is not null"), "customer_id")
+    # A customer has at most one row per run date in this window.
+    until = F.lead("ingest_date").over(Window.partitionBy("customer_id").orderBy("ingest_date"))
+    known = enrich.exchanged(known.select(F.col("customer_id").alias("_id"), F.col("ingest_date").alias("address_date"),
+                                          until.alias("_until"), *ADDRESS))
+    lines = fact_lines(spark, root).select("order_item_id", "order_id", "customer_id", "load_date")
+    held = ((F.col("customer_id") == F.col("_id")) & (F.col("load_date") >= F.col("address_date"))
+            & (F.col("_until").isNull() | (F.col("load_date") < F.col("_until"))))
+    return lines.join(known, held, "left").select(*lines.columns, "address_date", *ADDRESS)
+
+
+ORDER_LINES_WITH_ADDRESS_AT_LOAD_SQL = "WITH " + FIRST_LOADED_LINES_SQL + """
+SELECT f.order_item_id, f.order_id, f.customer_id, f.load_date, c.ingest_date AS address_date,
+       c.customer_zip_code_prefix, c.customer_city, c.customer_state
+FROM f LEFT JOIN customer_feed c ON c.customer_id = f.customer_id AND c.ingest_date <= f.load_date
+QUALIFY row_number() OVER (PARTITION BY f.order_item_id ORDER BY c.ingest_date DESC NULLS LAST,
+  c.customer_unique_id NULLS LAST, c.customer_zip_code_prefix NULLS LAST, c.customer_city NULLS LAST,
+  c.customer_state NULLS LAST, c.landed_at NULLS LAST) = 1"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from retailstar.functions import parse_purchase_time
 from retailstar.operators.dedup import first_per_key
 from retailstar.operators.fact import PURCHASE_TIME_SQL
-from retailstar.schemas import CUSTOMERS, FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS
+from retailstar.plans.batch import run_batch
+from retailstar.schemas import CUSTOMERS, FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS, PRODUCTS
 from retailstar.session import scratch_path
 from retailstar.sources import feed_lines as fl
 from retailstar.sources import tables
@@ -105,6 +106,23 @@ def fact_from_landed_lines(spark: SparkSession, root: str, rejects: str | None =
     return j.select("ingest_date", *FACT_ORDER_ITEMS.column_names)
 
 
+def batch_from_landed_lines(spark: SparkSession, root: str, run_date=None, out: str | None = None,
+                            rejects: str | None = None) -> DataFrame:
+    """Run one run date end to end from the text of its landed files
+    (``landing_lines``; default the newest): malformed lines go to a reject
+    table, both dimensions and the fact are written, and their row counts
+    returned."""
+    lines = tables.read_table(spark, root, "landing_lines")
+    day = run_date if run_date is not None else lines.agg(F.max("ingest_date")).first()[0]
+    lines = lines.where(F.col("ingest_date") == F.lit(day).cast("date")).select(
+        "file_name", "feed", "ingest_date", "line_no", "line")
+    fl.malformed(lines).write.mode("overwrite").parquet(
+        f"{rejects if rejects is not None else scratch_path(spark, 'rejects')}/dt={day}")
+    feeds = [fl.feed_rows(lines, spec).select(*spec.field_names, "ingest_date")
+             for spec in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)]
+    return run_batch(spark, *feeds, out if out is not None else scratch_path(spark, "processed"))
+
+
 # Reference SQL (DuckDB).  A line is well formed when it is valid JSON whose
 # top-level value is an object.  DuckDB's validator accepts a trailing comma
 # before the closing brace, which JSON does not allow, so that is excluded.
@@ -173,3 +191,17 @@ j AS (
 SELECT ingest_date, order_item_id, order_id, customer_id, product_id, seller_id, order_purchase_timestamp,
        CAST(order_purchase_timestamp AS DATE) AS order_date_id, price, freight_value, order_status
 FROM j"""
+
+BATCH_FROM_LANDED_LINES_SQL = r"""
+WITH l AS (
+  SELECT feed, trim(line, E' \t\r\n') AS line FROM landing_lines
+  WHERE ingest_date = (SELECT max(ingest_date) FROM landing_lines)),
+ok AS (SELECT * FROM l WHERE """ + WELL_FORMED_SQL + r"""),
+o AS (SELECT DISTINCT line ->> '$.order_id' AS order_id FROM ok WHERE feed = 'orders'),
+i AS (
+  SELECT line ->> '$.order_item_id' AS item, line ->> '$.order_id' AS order_id FROM ok WHERE feed = 'order_items'
+  QUALIFY row_number() OVER (PARTITION BY item ORDER BY order_id NULLS LAST) = 1)
+SELECT 'dim_customer' AS table_name, count(DISTINCT coalesce(line ->> '$.customer_id', '')) AS row_count
+FROM ok WHERE feed = 'customers'
+UNION ALL SELECT 'dim_product', count(DISTINCT coalesce(line ->> '$.product_id', '')) FROM ok WHERE feed = 'products'
+UNION ALL SELECT 'fact_order_items', count(*) FROM i JOIN o USING (order_id)"""

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-FEED_TABLES = ["customer_feed", "product_feed", "order_feed", "order_item_feed", "feed_lines"]
+FEED_TABLES = ["customer_feed", "product_feed", "order_feed", "order_item_feed", "feed_lines", "landing_lines"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
