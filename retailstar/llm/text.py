@@ -37,5 +37,5 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     executor costs only the reread.
     """
     path = f"{scratch_path(spark, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
