@@ -60,7 +60,9 @@ def suffix_array(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
     change = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
     after = change[np.searchsorted(change, np.arange(n))]
     smaller = np.flatnonzero((after < n - 1) & (padded[after + 1] > data))
-    smaller = smaller[np.argsort(np.ndarray((n,), f"S{depth}", padded, 0, (1,))[smaller])]
+    # The end compares like zero bytes; of equals the later, shorter one is first.
+    smaller = smaller[::-1]
+    smaller = smaller[np.argsort(np.ndarray((n,), f"S{depth}", padded, 0, (1,))[smaller], kind="stable")]
     starts = np.searchsorted(data[smaller], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     if n:
