@@ -3,8 +3,9 @@
 Texts are compared as templates: numbers, names and units become typed slots,
 so a question asked again with other values keeps its template.  Windows of
 template words are looked up in a hash index of all benchmark windows.  Where
-most windows of an item line up in a document, the slot values must agree too:
-each value of the item has to turn into one value throughout.
+most windows of an item line up in a document word for word, it is a copy.
+Where they do so only as templates, the slot values must agree too: each value
+of the item has to turn into one value throughout.
 """
 
 from __future__ import annotations
@@ -103,6 +104,8 @@ class Index:
         self.hashes = flat[order]
         self.item = np.repeat(np.arange(len(items)), [len(p) for p, _ in found])[order]
         self.place = np.concatenate([*(p for p, _ in found), np.empty(0, int)])[order]
+        # An item's windows by value come before those as templates.
+        self.literal = np.concatenate([*(np.arange(len(p)) < n for (p, _), n in zip(found, self.sizes)), np.empty(0, bool)])[order]
 
     def leaks(self, text: str | None) -> list[tuple[int, float, bool]]:
         """(item id, share of its windows found, whether values changed)."""
@@ -115,6 +118,7 @@ class Index:
         count = np.searchsorted(self.hashes, found[hit], "right") - low[hit]
         at = np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
         shift, item, place = np.repeat(start[hit], count) - self.place[at], self.item[at], self.place[at]
+        literal = self.literal[at]
         out = []
         enough = np.bincount(item, minlength=len(self.ids)) >= self.share * self.sizes
         for i in np.unique(item[enough[item]]):
@@ -125,8 +129,14 @@ class Index:
             near = mine & (np.abs(shift - best) <= max(2, self.sizes[i] // 5))
             share = len(np.unique(place[near])) / self.sizes[i]
             if share >= self.share:
+                copied = len(np.unique(place[near & literal])) >= self.share * self.sizes[i]
+                # A repeated template also hits at its neighbours' places: of
+                # each place's hits, the one nearest to the alignment counts.
+                near = np.flatnonzero(near)
+                near = near[np.lexsort((np.abs(shift[near] - best), place[near]))]
+                near = near[np.unique(place[near], return_index=True)[1]]
                 same, changed = self._consistent(i, values, slots, place[near], shift[near])
-                if same:
+                if copied or same:
                     out.append((self.ids[i], share, changed))
         return out
 
@@ -153,8 +163,8 @@ def _indexes(benchmark: DataFrame, n_words: int, share: float):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, n_words: int = 5, share: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` and ``changed`` for every leaked item.
 
-    An item leaks when ``share`` of its windows line up in a document with
-    consistent values.  Items without words and texts without any leak nothing.
+    An item leaks when ``share`` of its windows line up in a document, word for
+    word or with consistent values.  Items without words and texts without any leak nothing.
     """
     schema = "doc_id long, item_id long, share double, changed boolean"
     out = docs.sparkSession.createDataFrame([], schema)

@@ -25,6 +25,18 @@ def test_leaks_verbatim_reworded_and_embedded(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {0, 1, 3, 4}
 
 
+def test_copies_with_repeated_templates_leak():
+    prices = ("The price was 40 dollars in May, the price was 55 dollars in June, the price was 70 dollars in July and "
+              "the price was 85 dollars in August.")
+    raised = prices.replace("85", "99").replace("70", "85").replace("55", "70").replace("40", "55")
+    names = ITEM + " " + prose(8, 20)
+    index = templates.Index([(0, prices), (1, names)], 5, 0.8)
+    assert index.leaks(prose(3, 50) + " " + prices) == [(0, 1.0, False)]
+    assert index.leaks(raised) == [(0, 1.0, True)]
+    # A misspelt name, made up for the test.
+    assert [i for i, _, _ in index.leaks(names.replace("does Anna", "does Anma"))] == [1]
+
+
 def test_no_benchmark_leaks_nothing(spark):
     docs = documents(spark, odd_texts())
     assert templates.find_leaks(docs, benchmark(spark, [])).count() == 0
