@@ -99,6 +99,8 @@ class Index:
         self.texts = [template(t) for _, t in items]
         found = [windows(v, s, n_words) for v, s in self.texts]
         self.sizes = np.array([p.max(initial=-1) + 1 for p, _ in found], int)
+        # An item shorter than a window is one window of its own length.
+        self.lengths = sorted({min(n_words, len(v)) for v, _ in self.texts} - {0})
         flat = np.concatenate([*(h for _, h in found), np.empty(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
         self.hashes = flat[order]
@@ -110,9 +112,12 @@ class Index:
     def leaks(self, text: str | None) -> list[tuple[int, float, bool]]:
         """(item id, share of its windows found, whether values changed)."""
         values, slots = template(text)
-        start, found = windows(values, slots, self.n_words)
+        cut = [windows(values, slots, n) for n in self.lengths if n <= len(values)]
+        if not cut:
+            return []
+        start, found = (np.concatenate(c) for c in zip(*cut))
         low = np.searchsorted(self.hashes, found, "left")
-        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == found) if len(self.hashes) else low[:0]
+        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == found)
         if not len(hit):
             return []
         count = np.searchsorted(self.hashes, found[hit], "right") - low[hit]
@@ -164,7 +169,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n_words: int = 5, share: f
     """``doc_id``, ``item_id``, ``share`` and ``changed`` for every leaked item.
 
     An item leaks when ``share`` of its windows line up in a document, word for
-    word or with consistent values.  Items without words and texts without any leak nothing.
+    word or with consistent values.  An item of fewer than ``n_words`` words
+    leaks wherever all of it stands.  Items without words and texts without any leak nothing.
     """
     schema = "doc_id long, item_id long, share double, changed boolean"
     out = docs.sparkSession.createDataFrame([], schema)

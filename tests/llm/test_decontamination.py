@@ -37,6 +37,14 @@ def test_copies_with_repeated_templates_leak():
     assert [i for i, _, _ in index.leaks(names.replace("does Anna", "does Anma"))] == [1]
 
 
+def test_items_shorter_than_a_window_leak_inside_documents(spark):
+    texts = ["Name the largest moon.", "photosynthesis", "largest moon"]
+    filler = prose(4, 40)
+    docs = documents(spark, [f"{filler} {texts[0]} {filler}", f"{filler}, Photosynthesis {filler}", "the largest moon", filler, "moon"])
+    found = templates.find_leaks(docs, benchmark(spark, [*texts, ITEM])).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (0, 2), (1, 1), (2, 2)]
+
+
 def test_no_benchmark_leaks_nothing(spark):
     docs = documents(spark, odd_texts())
     assert templates.find_leaks(docs, benchmark(spark, [])).count() == 0
