@@ -7,8 +7,8 @@ the ring ``k`` places.  Equal runs of coordinates (bands) bring similar
 documents together; links are then confirmed on the full sets.
 
 Documents with equal sets are one document until the end.  Band partners are
-tied to the band's smallest document, never to each other, and candidates that
-hang together form clusters.  Inside a cluster each document's rarest shingles
+tied to the band's smallest document, or, where they are unlike it, to those
+they resemble, and candidates that hang together form clusters.  Inside a cluster each document's rarest shingles
 are indexed: a partner must contain one of them, so most pairs are never
 looked at, and pairs already connected need no check.  Clusters of more than
 ``BLOCK`` documents are compared block against block.
@@ -30,6 +30,7 @@ from retailstar.llm.text import documents, written
 RING = 1 << 20
 BANDS, ROWS = 32, 6
 BLOCK = 4096
+SKETCHES = 1 << 14
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
@@ -105,18 +106,60 @@ def signatures(docs: DataFrame, n_words: int) -> DataFrame:
         sign_all, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
 
 
+def alike(ids: np.ndarray, sketches: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """Links that connect just what all pairs of sketches with at most
+    ``limit`` differing bits connect."""
+    free, links = np.arange(len(ids)), []
+    while len(free):
+        queue, free = [free[0]], free[1:]
+        while queue and len(free):
+            x = queue.pop()
+            near = np.bitwise_count(sketches[free] ^ sketches[x]).sum(axis=1) <= limit
+            links += [(int(ids[x]), int(ids[y])) for y in free[near]]
+            queue += free[near].tolist()
+            free = free[~near]
+    return links
+
+
 def candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b): each document with the smallest one of every band it is
-    in, where size and sketch leave room for the wanted similarity."""
+    """Pairs (a, b) that connect all documents with a common band whose
+    sketches leave room for the wanted similarity.
+
+    Each document is compared with the smallest one of its bands.  Those unlike
+    it may still resemble each other, or one that is tied to it: the former are
+    compared among themselves, the latter differ from the smallest by no more
+    than both steps together and are tied to it too.
+    """
+    # Half of the unequal coordinates differ in their bit; allow 4.5 deviations.
+    width, p = BANDS * ROWS, (1 - similarity) / 2
+    limit = math.ceil(width * p + 4.5 * math.sqrt(width * p * (1 - p)))
     bands = sets.select("doc_id", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = bands.join(first, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    pairs = (bands.join(first, "band").where("a < doc_id").groupBy("a", F.col("doc_id").alias("b"))
+             .agg(F.collect_list("band").alias("bands")))
     side = sets.select("doc_id", "sketch")
-    pairs = (pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b"))
-    differing = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(BANDS * ROWS // 64)), F.lit(0))
-    # Half of the unequal coordinates differ in their bit; allow 4.5 deviations.
-    width, p = BANDS * ROWS, (1 - similarity) / 2
-    return pairs.where(differing <= math.ceil(width * p + 4.5 * math.sqrt(width * p * (1 - p)))).select("a", "b")
+    differing = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(width // 64)), F.lit(0))
+    pairs = written(sets.sparkSession, pairs.join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
+                    .select("a", "b", "bands", differing.alias("apart"), F.when(differing > limit, F.col("y")).alias("sketch")), "pairs")
+    near = pairs.where(F.col("apart") <= limit)
+    far = pairs.where(F.col("apart") > limit).withColumn("band", F.explode("bands"))
+    reach = near.select(F.explode("bands").alias("band"), "apart").groupBy("band").agg(F.max("apart").alias("reach"))
+    between = far.join(reach, "band").where(F.col("apart") <= F.col("reach") + limit)
+
+    # Each document meets every block of its band once.
+    blocks = far.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select(
+        "band", F.ceil(F.col("n") / SKETCHES).alias("blocks"))
+    own = F.pmod(F.xxhash64("b"), F.col("blocks"))
+    others = (far.select("band", "b", "sketch").join(blocks, "band").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("band", "b", "sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def compare(band: pa.Table) -> pa.Table:
+        sketches = band["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(band), -1)
+        found = alike(band["b"].to_numpy(), sketches, limit)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return (near.select("a", "b").unionByName(between.select("a", "b"))
+            .unionByName(others.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")).distinct())
 
 
 def link(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:

@@ -57,6 +57,30 @@ def test_large_clusters_are_compared_in_blocks(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts, 3, 85)
 
 
+@pytest.mark.parametrize("block", [near.SKETCHES, 7])
+def test_candidates_connect_whatever_resembles_in_a_band(spark, monkeypatch, block):
+    monkeypatch.setattr(near, "SKETCHES", block)
+    rng = np.random.default_rng(5)
+    # Families of sketches, each a few steps of 12 bits from one to the next.
+    bits = []
+    for _ in range(12):
+        row = rng.integers(0, 2, 192)
+        for _ in range(5):
+            row = row.copy()
+            row[rng.choice(192, 12, replace=False)] ^= 1
+            bits.append(row)
+    bits = np.array(bits)[rng.permutation(60)]
+    bands = rng.integers(0, 3, 60)
+    rows = [(i, [int(b)], np.packbits(r).view(np.int64).tolist()) for i, (b, r) in enumerate(zip(bands, bits))]
+    sets = spark.createDataFrame(rows, "doc_id long, bands array<long>, sketch array<long>")
+    found = components.connected_components(near.candidates(sets, 0.85), "found").collect()
+    root = {i: i for i in range(60)} | {r.node: r.component for r in found}
+    alike = [(i, j) for i in range(60) for j in range(i) if bands[i] == bands[j] and (bits[i] != bits[j]).sum() <= 28]
+    assert len(alike) > 20
+    assert all(root[i] == root[j] for i, j in alike)
+    assert len(set(root.values())) > 12
+
+
 def test_one_document_of_each_component_stays(spark):
     docs = documents(spark, family_texts()).withColumnRenamed("lang", "component_id")
     kept = near.first_of_each(docs)
