@@ -6,7 +6,8 @@ wherever they stand.  Consecutive strings with one minimizer form a region.
 Regions whose key occurs in one document only cannot repeat and are left out
 early; of equal regions only the first document counts.  The rest is packed
 into blocks by key, and each block's suffix array shows which strings occur in
-which first document.
+which first document.  A key with more bytes than a block can hold, as at the
+edges of a very common passage, has its strings grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from retailstar.llm.text import documents, written
 
 WINDOW, GRAM = 50, 20
 BLOCK_BYTES = 4 << 20
+KEY_BYTES = 2 << 20
 
 
 def _words(data: np.ndarray, count: int, at: int = 0) -> np.ndarray:
@@ -189,12 +191,32 @@ def _shared_regions(packed: DataFrame, keys: DataFrame) -> DataFrame:
         lambda b: _merged(cut(b)), "doc_id long, start int, key long, digest long, region binary")
 
 
+def _owned_strings(firsts: DataFrame) -> DataFrame:
+    """For every string of the regions (key, digest, region, owner) the
+    smallest owner of any region that contains it.
+
+    Equal strings are reduced in each task before they meet, so neither a
+    common string nor a common key fills one task.
+    """
+    regions = firsts.groupBy("key", "digest").agg(F.min("owner").alias("owner"), F.first("region").alias("region"))
+    strings = (regions.withColumn("from", F.explode(F.sequence(F.lit(0), F.octet_length("region") - WINDOW)))
+               .withColumn("string", F.expr(f"substring(region, from + 1, {WINDOW})")))
+    # Read back, the owners are exchanged anew, and Spark can split a skewed join.
+    least = written(firsts.sparkSession, strings.groupBy("string").agg(F.min("owner").alias("owner")), "strings")
+    return strings.drop("owner").join(least, "string").select(
+        "key", "digest", F.col("from").cast("long"), (F.col("from") + WINDOW).cast("long").alias("to"), "owner")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, the (from, to) byte ranges covered by strings
     that also start in a document with a smaller id; no row without any."""
     spark = docs.sparkSession
     found = written(spark, _shared_regions(_packed(docs), _shared_keys(docs)), "regions")
-    total = found.agg(F.sum(F.octet_length("region"))).first()[0] or 0
+    sizes = found.groupBy("key").agg(F.sum(F.octet_length("region")).alias("size"))
+    large = F.col("size") > KEY_BYTES
+    # The keys over the limit are few: each has its share of all bytes.
+    total, crowded = sizes.agg(F.sum(F.when(~large, F.col("size"))), F.collect_list(F.when(large, F.col("key")))).first()
+    total = total or 0
     blocks = F.pmod(F.xxhash64("key"), F.lit(max(1, math.ceil(total / BLOCK_BYTES)))).alias("block")
     firsts = found.where("region is not null").select("key", "digest", "region", F.col("doc_id").alias("owner"), blocks)
 
@@ -209,8 +231,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         last = np.append(first[1:], len(text)) - 1
         return pa.table({"key": block["key"].take(text[first]), "digest": block["digest"].take(text[first]),
                          "from": start[first], "to": start[last] + WINDOW, "owner": owner[first]})
-    owned = firsts.groupBy("block").applyInArrow(
+    crowd = F.col("key").isin(crowded)
+    owned = firsts.where(~crowd).groupBy("block").applyInArrow(
         compare, "key long, digest long, from long, to long, owner long")
+    if crowded:
+        owned = owned.unionByName(_owned_strings(firsts.where(crowd)))
     return (found.select("doc_id", "start", "key", "digest").join(owned, ["key", "digest"]).where("owner < doc_id")
             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"),
                                                            (F.col("start") + F.col("to")).alias("to"))).alias("spans")))

@@ -50,6 +50,23 @@ def test_removed_bytes_match_brute_force(spark, tmp_path):
     assert len(rows) == len(texts)
 
 
+def test_crowded_keys_are_not_gathered_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "KEY_BYTES", 2000)
+    largest, first_owners = spark.sparkContext.accumulator(0), repeats.first_owners
+
+    def measured(texts, owners):
+        largest.add(sum(map(len, texts)))
+        return first_owners(texts, owners)
+    monkeypatch.setattr(repeats, "first_owners", measured)
+    passage = prose(60, 30)
+    texts = [f"{prose(100 + i, 12, 9000)} {passage} {prose(300 + i, 12, 9000)}" for i in range(120)] + [prose(100, 12, 9000)]
+    rows = repeats.without_repeats(documents(spark, texts).repartition(3)).collect()
+    expected = brute_force(texts)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows} == expected
+    # The regions at both edges of the passage differ in every document.
+    assert largest.value < 120 * repeats.WINDOW
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "y" * 80), (None, "y" * 80), (3, "y" * 80), (3, "y" * 80)], "doc_id long, text string")
     assert [r.n_removed for r in repeats.without_repeats(docs).collect()] == [0] * 4
