@@ -25,7 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak parts: a mixed-case value with digits, and what may be an endpoint.
 VALUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
-                   r"[A-Za-z0-9+/_=-]{16,128}(?![A-Za-z0-9+/_=-])")
+                   r"[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+|(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?::\d{2,5})?(?![\d.])"
                       r"|(?<![\w.@-])(?:[a-z0-9-]{1,63}\.){2,8}[a-z]{2,12}:\d{2,5}(?!\d)", re.ASCII)
 KINDS = ("assign", "access", "hex", "value", "endpoint")
