@@ -8,6 +8,8 @@ date, so the scan prunes columns and pushes the date filter into Parquet.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +68,8 @@ def latest_run_date(spark: SparkSession, root: str, spec: FeedSpec = ORDERS) ->
     return row[0] if row else None
 
 
-def run_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct run dates across the four feeds, one row each."""
-    parts = [read_table(spark, root, s.table).select("ingest_date")
-             for s in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def run_dates(spark: SparkSession, root: str,
+              specs: Iterable[FeedSpec] = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)) -> DataFrame:
+    """Distinct run dates across the feeds, one row each."""
+    parts = [read_table(spark, root, s.table).select("ingest_date") for s in specs]
+    return reduce(DataFrame.unionByName, parts).distinct()
