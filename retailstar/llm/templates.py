@@ -4,8 +4,9 @@ Texts are compared as templates: numbers, names and units become typed slots,
 so a question asked again with other values keeps its template.  Windows of
 template words are looked up in a hash index of all benchmark windows.  Where
 most windows of an item line up in a document word for word, it is a copy.
-Where they do so only as templates, the slot values must agree too: each value
-of the item has to turn into one value throughout.
+Where they do so only as templates, the slots must agree too: each name and
+unit of the item has to turn into one other throughout.  Numbers may change
+freely from place to place.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ from retailstar.sources.tables import read_table
 UNITS = ("mm cm m km in ft mi g kg mg lb oz t l ml s sec min h hr ms day days week weeks month months year years hour "
          "hours minute minutes second seconds meter meters metre metres mile miles gram grams litre litres liter liters "
          "dollar dollars euro euros cent cents percent usd eur").split()
+# Units that are also ordinary words count only after a number.
+AFTER_NUMBER = "m in g t l s h second seconds".split()
+NUMBERS = ("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+           "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million").split()
+# Words that open a sentence without being a name.
+OPENERS = ("a after all an and any are as at because before both but by can could did do does during each every find first for "
+           "from given had has have he her here his how i if in into is it its last let many more most my next no not now of on "
+           "once only or our over she should so some suppose that the their then there these they this those to today together "
+           "under until was we were what when where which while who whose why will with would yesterday you your").split()
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 BLOCK_ITEMS = 20_000
 
@@ -55,21 +65,27 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     # A word opens a sentence after a stop or at the start of a line.
     start = begins[word[first]]
     opens = (start < 2) | _STOP[data[np.maximum(start - 1, 0)]] | _STOP[data[np.maximum(start - 2, 0)]]
-    number = _DIGIT[initial]
+    known = _word_lists()
+    number = _DIGIT[initial] | np.isin(values, known["numbers"])
     after_number = np.concatenate([[False], number[:-1]])
-    slots = np.where(_UPPER[initial] & ~opens, NAME, values)
-    slots = np.where(after_number & np.isin(values, _unit_values()), UNIT, slots)
+    # At the start of a sentence, a name is what also has a capital inside one,
+    # or is no common opening word.
+    upper = _UPPER[initial]
+    name = upper & (~opens | np.isin(values, values[upper & ~opens]) | ~np.isin(values, known["openers"]))
+    slots = np.where(name, NAME, values)
+    slots = np.where(np.isin(values, known["units"]) | after_number & np.isin(values, known["after"]), UNIT, slots)
     return values, np.where(number, NUMBER, slots)
 
 
-_units: list[np.ndarray] = []
+_lists: dict[str, np.ndarray] = {}
 
 
-def _unit_values() -> np.ndarray:
-    if not _units:
-        _units.append(np.empty(0, np.uint64))
-        _units[0] = np.concatenate([template(u)[0] for u in UNITS])
-    return _units[0]
+def _word_lists() -> dict[str, np.ndarray]:
+    if not _lists:
+        words = {"units": [u for u in UNITS if u not in AFTER_NUMBER], "after": AFTER_NUMBER, "numbers": NUMBERS, "openers": OPENERS}
+        _lists.update(dict.fromkeys(words, np.empty(0, np.uint64)))
+        _lists.update({k: np.concatenate([template(w)[0] for w in v]) for k, v in words.items()})
+    return _lists
 
 
 def windows(values: np.ndarray, slots: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +115,11 @@ class Index:
         self.texts = [template(t) for _, t in items]
         found = [windows(v, s, n_words) for v, s in self.texts]
         self.sizes = np.array([p.max(initial=-1) + 1 for p, _ in found], int)
+        # As a template, an item has no more windows than those without slots
+        # and the telling ones; at least half must be of these.
+        plain = [n - np.count_nonzero(np.convolve(s <= UNIT, np.ones(min(n_words, len(s)), int), "valid")) if n else 0
+                 for n, (_, s) in zip(self.sizes, self.texts)]
+        self.findable = np.array([max(n / 2, n_plain + len(p) - n) for n, n_plain, (p, _) in zip(self.sizes, plain, found)])
         # An item shorter than a window is one window of its own length.
         self.lengths = sorted({min(n_words, len(v)) for v, _ in self.texts} - {0})
         flat = np.concatenate([*(h for _, h in found), np.empty(0, np.uint64)])
@@ -125,14 +146,14 @@ class Index:
         shift, item, place = np.repeat(start[hit], count) - self.place[at], self.item[at], self.place[at]
         literal = self.literal[at]
         out = []
-        enough = np.bincount(item, minlength=len(self.ids)) >= self.share * self.sizes
+        enough = np.bincount(item, minlength=len(self.ids)) >= self.share * self.findable
         for i in np.unique(item[enough[item]]):
             mine = item == i
             shifts, counts = np.unique(shift[mine], return_counts=True)
             best = shifts[counts.argmax()]
             # Inserted or dropped words move the rest of the item a little.
             near = mine & (np.abs(shift - best) <= max(2, self.sizes[i] // 5))
-            share = len(np.unique(place[near])) / self.sizes[i]
+            share = min(1.0, len(np.unique(place[near])) / self.findable[i])
             if share >= self.share:
                 copied = len(np.unique(place[near & literal])) >= self.share * self.sizes[i]
                 # A repeated template also hits at its neighbours' places: of
@@ -146,14 +167,17 @@ class Index:
         return out
 
     def _consistent(self, i, values, slots, place, shift) -> tuple[bool, bool]:
-        """Whether each slot value of the item turns into one value here."""
+        """Whether each name and unit of the item turns into one here, and
+        whether any slot has another value."""
         item_values, item_slots = self.texts[i]
         n = min(self.n_words, len(item_values))
         theirs = (place[:, None] + np.arange(n)).ravel()
         here = theirs + np.repeat(shift, n)
         slot = (item_slots[theirs] <= UNIT) & (item_slots[theirs] == slots[here])
+        changed = bool((item_values[theirs[slot]] != values[here[slot]]).any())
+        slot &= item_slots[theirs] != NUMBER
         pairs = np.unique(np.stack([item_values[theirs[slot]], values[here[slot]]]), axis=1)
-        return len(np.unique(pairs[0])) == pairs.shape[1], bool((pairs[0] != pairs[1]).any())
+        return len(np.unique(pairs[0])) == pairs.shape[1], changed
 
 
 def _indexes(benchmark: DataFrame, n_words: int, share: float):

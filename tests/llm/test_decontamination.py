@@ -1,3 +1,5 @@
+import random
+
 from corpus import documents, odd_texts, prose
 from retailstar.llm import templates
 
@@ -57,3 +59,42 @@ def test_a_larger_benchmark_takes_more_passes(spark, monkeypatch):
     items = [prose(100 + i, 30) for i in range(10)]
     found = templates.find_leaks(documents(spark, items + [prose(5, 30)]), benchmark(spark, items)).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(10)]
+
+
+# Questions made up for the test; each is asked again with other values.
+QUESTIONS = [
+    "{A} baked {n} pies and {m} cakes. {B} ate {k} of them. How many are left?",
+    "A train travels {n} {u} in {m} hours. What is its speed in {u} per hour?",
+    "{A} has {n} marbles, {B} has {m} marbles more than {A}. How many marbles do they have together?",
+    "If {n} painters need {m} days to paint a house, how many days do {k} painters need?",
+    "{A} drives from {P} to {Q}, a distance of {n} {u}. After {m} {u} the car stops. How far is it still to {Q}?",
+    "What is the perimeter of a rectangle with sides of {n} {v} and {m} {v}?",
+    "A shop sells pencils for {n} cents and pens for {m} cents. {A} buys {k} pencils and {n} pens. What does {A} pay?",
+    "{A} is {n} years old. In {m} years {A} will be twice as old as {B}. How old is {B} now?",
+    "{P} had {n} inhabitants in the year {m}. Since then the number has grown by {k} percent. How many live there today?",
+    "A tank holds {n} litres of water and loses {m} litres each hour. After how many hours is it empty?",
+]
+
+
+def asked(question, rnd):
+    people, places = ["Anna", "Bruno", "Chiara", "Dario", "Egon", "Frida"], ["Lisbon", "Porto", "Turin", "Graz", "Lyon", "Ghent"]
+    a, b = rnd.sample(people, 2)
+    p, q = rnd.sample(places, 2)
+    n, m, k = (rnd.randrange(2, 90) for _ in range(3))
+    return question.format(A=a, B=b, P=p, Q=q, n=n, m=m, k=k, u=rnd.choice(["km", "miles"]), v=rnd.choice(["cm", "inches", "metres"]))
+
+
+def test_questions_asked_again_are_found_and_others_are_not():
+    rnd = random.Random(11)
+    index = templates.Index([(i, asked(q, rnd)) for i, q in enumerate(QUESTIONS)], 5, 0.8)
+    found = 0
+    for _ in range(10):
+        for i, question in enumerate(QUESTIONS):
+            leaks = [item for item, _, _ in index.leaks(f"{prose(i, 30)}. {asked(question, rnd)} {prose(i + 50, 30)}")]
+            assert set(leaks) <= {i}
+            found += leaks == [i]
+    assert found >= 90
+    others = ["{A} sold {n} books and {m} maps to {B}. How much money did {A} make?", "How far is it from {P} to {Q} by ship?",
+              "A bus carries {n} people. At {P} {m} of them get off and {k} get on. How many people are on the bus now?",
+              "{A} reads {n} pages each day. How many days does a book of {m} pages take?"]
+    assert not [leak for _ in range(10) for other in others for leak in index.leaks(asked(other, rnd))]
