@@ -104,7 +104,9 @@ class Aligner:
         return [[space] if w == " " else ids[1:] if w[0] == "\n" else ids for w, ids in zip(words, coded)]
 
     def compare(self, words: list[str]) -> Words:
-        a = [x.ids for x in self._a.encode_batch_fast(words, add_special_tokens=False)]
+        # The library's own results are large, so only a few words' exist at once.
+        a = [x.ids for i in range(0, len(words), 10_000)
+             for x in self._a.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False)]
         b = self._piece_ids(words)
         good = np.array([b"".join([self._a_bytes[i] for i in x]) == word == b"".join([self._b_bytes[i] for i in y])
                          for x, y, word in zip(a, b, (w.encode() for w in words))], bool)
