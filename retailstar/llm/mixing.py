@@ -83,24 +83,13 @@ def schedule(spark: SparkSession, needed: list[int]) -> DataFrame:
     return ranked.where(F.col("rank") < limit).unionByName(closing)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
-                block_words: int = 256, seed: int = 29) -> DataFrame:
-    """How many words the mixture takes from each document.
-
-    ``docs`` has doc_id, source and size (words).  Sources rank by code point,
-    NULL last, and take the weights in turn.  Returns one row per (doc_id,
-    source): size, source_size, target (words wanted from the source) and
-    taken, repeats counted.  Rows that share both, NULLs included, count as
-    one document.  Documents without words are never taken.
-    """
+def _placed(docs: DataFrame, weights: tuple[float, ...], max_epochs: int, seed: int) -> tuple[DataFrame, list[float]]:
+    """The documents, each at its place in its source's shuffled line of words,
+    and the words wanted from every source."""
     spark = docs.sparkSession
-    docs = written(spark, docs.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "mix-documents")
     # One row per source: a bounded list.
     sources = sorted(docs.groupBy("source").agg(F.sum("size"), F.count("*")).collect(),
                      key=lambda r: (r[0] is None, r[0] or ""))
-    if not sources:
-        return docs.select("*", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
-                           F.lit(0).cast("long").alias("taken"))
     targets = target_words([r[1] for r in sources], weights, max_epochs)
     table = spark.createDataFrame(
         [(i, r[0], r[1], t, math.floor(t + 0.5), max(1, r[2] // CHUNK)) for i, (r, t) in enumerate(zip(sources, targets))],
@@ -109,8 +98,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     docs = (docs.withColumnRenamed("source", "_source")
             .join(F.broadcast(table), F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
             .withColumn("order", order).withColumn("chunk", F.pmod(F.xxhash64("order"), F.col("chunks"))))
-    placed = _running(docs, "src", ["order", "doc_id"], "size", "chunk")
+    return _running(docs, "src", ["order", "doc_id"], "size", "chunk"), targets
+
 
+def scheduled_blocks(placed: DataFrame, targets: list[float], max_epochs: int, block_words: int) -> DataFrame:
+    """The mixture itself, in order of ``slot``: ``words`` of a document
+    (doc_id, source), the ``part``-th of a slot that several share."""
     # Every pass over a source lays its documents end to end once more; cut
     # that line of words into blocks and stop at the words wanted.
     copies = (placed.where("size > 0")
@@ -119,13 +112,38 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
               .withColumn("hi", F.least(F.col("lo") + F.col("size"), F.col("wanted")))
               .where("lo < hi"))
     block = F.lit(block_words)
+    start = F.greatest("lo", F.col("rank") * block)
     pieces = (copies.withColumn("rank", F.explode(F.sequence(F.floor(F.col("lo") / block), F.floor((F.col("hi") - 1) / block))))
-              .select("doc_id", "src", "rank", (F.least("hi", (F.col("rank") + 1) * block)
-                                                - F.greatest("lo", F.col("rank") * block)).alias("words")))
-    slots = schedule(spark, [math.ceil(math.floor(t + 0.5) / block_words) for t in targets])
-    taken = (pieces.join(slots, ["src", "rank"]).groupBy("doc_id", "src").agg(F.sum("words").alias("taken"))
-             .withColumnsRenamed({"doc_id": "_id", "src": "_src"}))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("src") == F.col("_src")), "left")
+              .select("doc_id", "source", "src", "rank", (start - F.col("rank") * block).alias("part"),
+                      (F.least("hi", (F.col("rank") + 1) * block) - start).alias("words")))
+    slots = schedule(placed.sparkSession, [math.ceil(math.floor(t + 0.5) / block_words) for t in targets])
+    return pieces.join(slots, ["src", "rank"]).select("slot", "part", "source", "doc_id", "words")
+
+
+def mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
+            block_words: int = 256, seed: int = 29) -> DataFrame:
+    """The scheduled blocks of ``docs`` (doc_id, source, size): what to read,
+    slot by slot, for every stretch of training to hold the target weights."""
+    return scheduled_blocks(*_placed(docs, weights, max_epochs, seed), max_epochs, block_words)
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
+                block_words: int = 256, seed: int = 29) -> DataFrame:
+    """How many words the mixture takes from each document.
+
+    ``docs`` has doc_id, source and size (words).  Sources rank by code point,
+    NULL last, and take the weights in turn.  Returns one row per (doc_id,
+    source): size, source_size, target (words wanted from the source) and
+    taken, the words of its scheduled blocks, repeats counted.  Rows that share
+    both, NULLs included, count as one document.  Documents without words are
+    never taken.
+    """
+    docs = written(docs.sparkSession, docs.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "mix-documents")
+    placed, targets = _placed(docs, weights, max_epochs, seed)
+    taken = (scheduled_blocks(placed, targets, max_epochs, block_words).groupBy("doc_id", "source").agg(F.sum("words").alias("taken"))
+             .withColumnsRenamed({"doc_id": "_id", "source": "_source"}))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return (placed.join(taken, same, "left")
             .select("doc_id", "source", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 

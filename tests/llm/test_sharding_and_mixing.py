@@ -90,3 +90,24 @@ def test_mixed_corpus_repeats_scarce_sources_and_keeps_columns(spark):
 
 def test_mixing_an_empty_table(spark):
     assert mixing.mix_sources(documents(spark, []).selectExpr("doc_id", "source", "0L as size")).count() == 0
+
+
+def test_scheduled_blocks_hold_the_weights_in_every_stretch(spark):
+    sizes = {(i, source): 100 + i % 300 for i, source in enumerate(["a", "b", None] * 400)}
+    docs = spark.createDataFrame([(i, s, n) for (i, s), n in sizes.items()], "doc_id long, source string, size long")
+    blocks = mixing.mixture(docs).collect()
+    slots = defaultdict(list)
+    for b in sorted(blocks, key=lambda b: (b.slot, b.part)):
+        slots[b.slot].append(b)
+    # Each slot is one source's, and its documents follow one another.
+    assert max(slots) <= len(slots) + 6  # a few surplus slots stay empty
+    assert all(len({b.source for b in s}) == 1 and [b.part for b in s] == [sum(x.words for x in s[:i]) for i in range(len(s))]
+               for s in slots.values())
+    order = [slots[i][0].source for i in sorted(slots)]
+    for start in range(0, len(order) - 160, 40):
+        shares = Counter(order[start:start + 160])
+        assert abs(shares["a"] - 100) <= 3 and abs(shares["b"] - 40) <= 3 and abs(shares[None] - 20) <= 3
+    taken = Counter()
+    for b in blocks:
+        taken[b.doc_id, b.source] += b.words
+    assert taken == {(r.doc_id, r.source): r.taken for r in mixing.mix_sources(docs).where("taken > 0").collect()}
