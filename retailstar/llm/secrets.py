@@ -64,7 +64,8 @@ def linked_spans(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
         return []
     secrets = _merged([s for s in strong if s[2] != "access"])
     values = [(m.start(), m.end(), "value") for m in VALUE.finditer(text)]
-    values = [v for v in _near(values, identifiers, reach) if not _near([v], _merged(strong), -1)]
+    known = set(_near(values, _merged(strong), -1))
+    values = [v for v in _near(values, identifiers, reach) if v not in known]
     endpoints = [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
     endpoints = _near(_near(endpoints, identifiers, reach), _merged(secrets + values), reach)
     return values + endpoints

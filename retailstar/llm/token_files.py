@@ -38,13 +38,12 @@ class Encoder:
 
     Byte-level tokenizers never join a token across the end of a word, so a
     text's ids are those of its pieces (white space and the word after it) in
-    turn.  Strings that look like special tokens are ordinary text.
+    turn.  The string of a special token in a text gives that token's id.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
