@@ -33,7 +33,7 @@ OPENERS = ("a after all an and any are as at because before both but by can coul
            "once only or our over she should so some suppose that the their then there these they this those to today together "
            "under until was we were what when where which while who whose why will with would yesterday you your").split()
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
-BLOCK_ITEMS = 20_000
+BLOCK_ITEMS, BLOCK_BYTES = 20_000, 16 << 20
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
@@ -183,7 +183,8 @@ class Index:
 def _indexes(benchmark: DataFrame, n_words: int, share: float):
     """Item indexes of bounded size; a larger benchmark takes more passes."""
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    passes = -(-items.count() // BLOCK_ITEMS)
+    count, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(-(-count // BLOCK_ITEMS), -(-size // BLOCK_BYTES))
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         yield Index([tuple(r) for r in block.collect()], n_words, share)
