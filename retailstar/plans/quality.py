@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import (city_key, has_zone_offset, order_date,
                                   parse_purchase_time, partition_text,
                                   status_key)
+from retailstar.operators.enrich import exchanged
 from retailstar.operators.fact import PURCHASE_TIME_SQL
 from retailstar.schemas import FEEDS
 from retailstar.sources import tables
@@ -109,13 +110,23 @@ DUPLICATE_KEY_CONFLICTS_SQL = "\nUNION ALL\n".join(
     for s in FEEDS)
 
 
+def _unknown(pairs: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of ``pairs`` whose ``key`` is missing or not in ``known``.
+
+    Missing keys match nothing and would all meet in one task, so they do not
+    take part in the join.
+    """
+    named = pairs.where(F.col(key).isNotNull()).join(exchanged(known), key, "left_anti")
+    return named.unionByName(pairs.where(F.col(key).isNull()))
+
+
 def orphan_items(spark: SparkSession, root: str) -> DataFrame:
     """(order_item_id, order_id) pairs whose order never lands or is missing."""
     items = tables.order_items(spark, root)
     order_ids = tables.orders(spark, root).select("order_id").distinct()
     pairs = items.groupBy("order_item_id", "order_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ingest_date").alias("first_ingest_date"))
-    return pairs.join(order_ids, "order_id", "left_anti").select(
+    return _unknown(pairs, order_ids, "order_id").select(
         "order_item_id", "order_id", "rows", "first_ingest_date")
 
 
@@ -183,7 +194,7 @@ def orders_with_unknown_customer(spark: SparkSession, root: str) -> DataFrame:
         F.col("customer_id").isNotNull()).distinct()
     pairs = orders.groupBy("order_id", "customer_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ingest_date").alias("first_ingest_date"))
-    return pairs.join(known, "customer_id", "left_anti").select(
+    return _unknown(pairs, known, "customer_id").select(
         "order_id", "customer_id", "rows", "first_ingest_date")
 
 
@@ -276,7 +287,7 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     per_key = keyed.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))
     customers = (df.select("customer_city", "customer_id")
-                 .join(keyed.select("customer_city", "city_key"), "customer_city")
+                 .join(exchanged(keyed.select("customer_city", "city_key")), "customer_city")
                  .groupBy("city_key").agg(F.countDistinct("customer_id").alias("customers")))
     return per_key.join(customers, "city_key").select("city_key", "variants", "rows", "customers")
 
@@ -310,3 +321,36 @@ p AS (SELECT raw_text, """ + PURCHASE_TIME_SQL.format(t="raw_text") + """ AS pur
 SELECT raw_text, purchase_time, CAST(purchase_time AS DATE) AS order_date,
        strftime(CAST(purchase_time AS DATE), '%Y-%m-%d') AS dt
 FROM p"""
+
+
+def landing_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Run dates on which a feed landed under half or over twice its usual rows.
+
+    Usual is the median of the same weekday in the four weeks before, so one odd
+    day does not shift it.  Days without landed rows count as zero; days without
+    four earlier ones are not judged.
+    """
+    landed = _union([tables.read_table(spark, root, s.table).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(s.table).alias("feed"), "ingest_date", "rows") for s in FEEDS])
+    span = landed.agg(F.explode(F.sequence(F.min("ingest_date"), F.max("ingest_date"))).alias("ingest_date"))
+    calendar = span.withColumn("feed", F.explode(F.array(*[F.lit(s.table) for s in FEEDS])))
+    # One row per feed and day.
+    days = calendar.join(landed, ["feed", "ingest_date"], "left").fillna(0, ["rows"])
+    order = Window.partitionBy("feed").orderBy("ingest_date")
+    days = days.withColumn("before", F.sort_array(F.array(*[F.lag("rows", 7 * week).over(order) for week in range(1, 5)])))
+    expected = (F.col("before")[1] + F.col("before")[2]) / 2
+    alert = F.when(F.col("rows") < expected / 2, "drop").when(F.col("rows") > expected * 2, "surge")
+    return (days.where(F.col("before")[0].isNotNull())
+            .select("feed", "ingest_date", "rows", expected.alias("expected"), alert.alias("alert")).where("alert is not null"))
+
+
+LANDING_VOLUME_ALERTS_SQL = "WITH n AS (" + " UNION ALL ".join(
+    f"SELECT '{s.table}' AS feed, ingest_date, count(*) AS rows FROM {s.table} GROUP BY 2" for s in FEEDS) + """),
+d AS (SELECT CAST(unnest(generate_series((SELECT min(ingest_date) FROM n), (SELECT max(ingest_date) FROM n), INTERVAL 1 DAY)) AS DATE) AS ingest_date),
+c AS (SELECT feed, d.ingest_date, coalesce(n.rows, 0) AS rows FROM d CROSS JOIN (SELECT DISTINCT feed FROM n) f
+      LEFT JOIN n USING (feed, ingest_date)),
+e AS (SELECT c.feed, c.ingest_date, c.rows, median(b.rows) AS expected, count(*) AS weeks
+      FROM c JOIN c b ON b.feed = c.feed AND date_diff('day', b.ingest_date, c.ingest_date) IN (7, 14, 21, 28)
+      GROUP BY 1, 2, 3)
+SELECT feed, ingest_date, rows, expected, CASE WHEN rows < expected / 2 THEN 'drop' ELSE 'surge' END AS alert
+FROM e WHERE weeks = 4 AND (rows < expected / 2 OR rows > expected * 2)"""

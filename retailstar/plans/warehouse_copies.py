@@ -7,9 +7,11 @@ copy by themselves and add what was loaded later.
 
 from __future__ import annotations
 
+import dataclasses
 from functools import reduce
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.plans.warehouse import STAGED_CUSTOMERS_SQL, STAGED_PRODUCTS_SQL, loaded_warehouse
@@ -18,6 +20,8 @@ from retailstar.sources import tables
 from retailstar.sources.warehouse import Warehouse
 
 LINES_PER_FILE = 2_000_000
+# A second copy of the fact, laid out for lookups.
+CLUSTERED = dataclasses.replace(FACT_ORDER_ITEMS, name="fact_by_product_and_seller")
 
 
 def _files_by_date(fact: DataFrame) -> DataFrame:
@@ -68,6 +72,48 @@ def dimension_snapshots(spark: SparkSession, root: str, warehouse: str | None =
     return reduce(DataFrame.unionByName, parts)
 
 
+def _stripe(lines: DataFrame, column: str, stripes: int) -> F.Column:
+    """Which of ``stripes`` ranges of about equally many values a line's value
+    lies in; missing values go with the lowest."""
+    values = lines.where(F.col(column).isNotNull()).select(column).distinct()
+    ends = values.agg(F.min(column), F.max(column)).first()
+    # Seven bytes behind what all values have in common, as a number.
+    skip = len(commonprefix([(e or "").encode() for e in ends]))
+    number = F.conv(F.hex(F.rpad(F.substring(F.encode(F.col(column), "UTF-8"), skip + 1, 7), 7, F.lit(b"\0"))), 16, 10).cast("long")
+    cuts = values.agg(F.percentile_approx(number, [i / stripes for i in range(1, stripes)], 10_000)).first()[0] or []
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda cut: cut < number)), F.lit(0))
+
+
+def cluster_fact(wh: Warehouse, stripes: int = 8) -> DataFrame:
+    """Write a copy of the published fact as a grid of product and seller
+    ranges, one file per cell; readers of the copy get it when it is complete."""
+    newest, lines = wh.published(), wh.fact(with_load_date=True)
+    copy = wh.newest_copy(CLUSTERED)
+    if newest is not None and (copy is None or copy.through < newest):
+        cell = _stripe(lines, "product_id", stripes) * stripes + _stripe(lines, "seller_id", stripes)
+        wh.write_copy(CLUSTERED, lines.withColumn("cell", cell).repartition("cell"), newest, partition="cell")
+        copy = wh.newest_copy(CLUSTERED)
+    return wh.spark.read.schema(CLUSTERED.schema).parquet(wh.path(copy.folder)) if copy else wh.fact()
+
+
+def fact_clustered_by_product_and_seller(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Lay out the fact for lookups by product or seller, and measure how many
+    of its files a lookup has to read."""
+    lines = cluster_fact(loaded_warehouse(spark, root, warehouse, FACT_ORDER_ITEMS))
+    parts = []
+    for column in ("product_id", "seller_id"):
+        # A row per file of the copy.
+        files = lines.groupBy(F.input_file_name()).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect()
+        value = F.col(column)
+        reads = [F.when(value.between(f.lo, f.hi), 1).otherwise(0) for f in files if f.lo is not None]
+        values = lines.where(value.isNotNull()).groupBy(column).count().withColumn("reads", reduce(Column.__add__, reads, F.lit(0)))
+        parts.append(values.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("lines"), F.count(F.lit(1)).alias("lookup_values"),
+                                F.avg("reads").alias("avg_files_read"))
+                     .select(F.lit(column).alias("column_name"), "lines", "lookup_values",
+                             F.lit(len(files)).cast("long").alias("files"), "avg_files_read"))
+    return parts[0].unionByName(parts[1])
+
+
 DIMENSION_SNAPSHOTS_SQL = "WITH " + STAGED_CUSTOMERS_SQL + "," + STAGED_PRODUCTS_SQL + """,
 dates AS (SELECT ingest_date AS d FROM customer_feed UNION SELECT ingest_date FROM product_feed),
 snap AS (SELECT max(d) AS snapshot_date FROM dates GROUP BY date_trunc('month', d)),
