@@ -65,27 +65,35 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     # A word opens a sentence after a stop or at the start of a line.
     start = begins[word[first]]
     opens = (start < 2) | _STOP[data[np.maximum(start - 1, 0)]] | _STOP[data[np.maximum(start - 2, 0)]]
-    known = _word_lists()
-    number = _DIGIT[initial] | np.isin(values, known["numbers"])
+    words, kinds = _listed_words()
+    at = np.minimum(np.searchsorted(words, values), len(words) - 1)
+    kind = np.where(words[at] == values, kinds[at], 0)
+    number = _DIGIT[initial] | (kind == IS_NUMBER)
     after_number = np.concatenate([[False], number[:-1]])
     # At the start of a sentence, a name is what also has a capital inside one,
     # or is no common opening word.
-    upper = _UPPER[initial]
-    name = upper & (~opens | np.isin(values, values[upper & ~opens]) | ~np.isin(values, known["openers"]))
+    name = _UPPER[initial] & ~opens
+    first = np.flatnonzero(_UPPER[initial] & opens)
+    name[first] = (kind[first] != IS_OPENER) | np.isin(values[first], values[name])
     slots = np.where(name, NAME, values)
-    slots = np.where(np.isin(values, known["units"]) | after_number & np.isin(values, known["after"]), UNIT, slots)
+    slots = np.where((kind == IS_UNIT) | (kind == IS_LATE_UNIT) & after_number, UNIT, slots)
     return values, np.where(number, NUMBER, slots)
 
 
-_lists: dict[str, np.ndarray] = {}
+IS_UNIT, IS_LATE_UNIT, IS_NUMBER, IS_OPENER = range(1, 5)
+_listed: list[np.ndarray] = []
 
 
-def _word_lists() -> dict[str, np.ndarray]:
-    if not _lists:
-        words = {"units": [u for u in UNITS if u not in AFTER_NUMBER], "after": AFTER_NUMBER, "numbers": NUMBERS, "openers": OPENERS}
-        _lists.update(dict.fromkeys(words, np.empty(0, np.uint64)))
-        _lists.update({k: np.concatenate([template(w)[0] for w in v]) for k, v in words.items()})
-    return _lists
+def _listed_words() -> list[np.ndarray]:
+    """The hashes of all listed words in order, and what each is."""
+    if not _listed:
+        kinds = (dict.fromkeys(OPENERS, IS_OPENER) | dict.fromkeys(NUMBERS, IS_NUMBER) | dict.fromkeys(UNITS, IS_UNIT)
+                 | dict.fromkeys(AFTER_NUMBER, IS_LATE_UNIT))
+        _listed.extend([np.zeros(1, np.uint64), np.zeros(1, int)])
+        hashes = np.concatenate([template(word)[0] for word in kinds])
+        order = np.argsort(hashes)
+        _listed[:] = hashes[order], np.array(list(kinds.values()))[order]
+    return _listed
 
 
 def windows(values: np.ndarray, slots: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
