@@ -21,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.functions import (order_date, parse_purchase_time,
-                                  partition_text, utf8_bytes)
+from retailstar.functions import order_date, parse_purchase_time, partition_text
 from retailstar.operators.dedup import first_per_key
 from retailstar.schemas import FACT_ORDER_ITEMS, ORDER_FIELDS, ORDER_ITEM_FIELDS
 
@@ -70,33 +69,19 @@ def fact_columns(lines: DataFrame, extra=()) -> DataFrame:
     return parsed.select(*extra, *FACT_ORDER_ITEMS.column_names)
 
 
-def valid_line(prefix: str = "") -> F.Column:
-    """Warehouse rule for a fact row: a key, and ids, item id and status
-    within their widths in UTF-8 bytes."""
-    cond = F.col(prefix + "order_item_id").isNotNull()
-    for name, width in FACT_ORDER_ITEMS.widths.items():
-        c = F.col(prefix + name)
-        cond = cond & (c.isNull() | (utf8_bytes(c) <= width))
-    return cond
-
-
 def first_loaded_lines(orders: DataFrame, items: DataFrame,
-                       through=None, validated: bool = False) -> DataFrame:
+                       through=None) -> DataFrame:
     """The cumulative fact: per ``order_item_id`` the row of the first run
     date that produced it, with ``load_date`` (that run date) and the fact
     columns; purchase time parsed to UTC wall time.
 
-    ``through`` limits the run dates considered.  ``validated`` applies the
-    warehouse width and key rules before the first-load pick, as the load
-    does: a rejected row is skipped for its run date only.
+    ``through`` limits the run dates considered.
     """
     if through is not None:
         d = F.lit(through).cast("date")
         orders = orders.where(F.col("ingest_date") <= d)
         items = items.where(F.col("ingest_date") <= d)
     lines = lines_per_run_date(orders, items)
-    if validated:
-        lines = lines.where(valid_line())
     first = first_per_key(lines, ["order_item_id"], ["ingest_date"])
     return fact_columns(first.withColumnRenamed("ingest_date", "load_date"), ["load_date"])
 

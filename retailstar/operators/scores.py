@@ -43,12 +43,3 @@ def with_quantile_scores(df: DataFrame, specs: list[tuple[str, str, bool]], buck
         lookup = score_table(df, value, name, buckets, larger_is_worse).withColumnRenamed(value, "_v")
         out = out.join(lookup, out[value].eqNullSafe(lookup["_v"]), "left").drop("_v")
     return out
-
-
-def quantile_score(df: DataFrame, value: str, name: str, buckets: int = 5,
-                   larger_is_worse: bool = False) -> DataFrame:
-    """Add ``name``: 1 + floor(buckets * (members strictly worse) / n).
-
-    NULL values sort as the smallest.
-    """
-    return with_quantile_scores(df, [(value, name, larger_is_worse)], buckets)

@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from retailstar.plans.batch import dim_product_of
-from retailstar.plans.landing import land_feeds_jsonl
+from retailstar.plans.batch import dim_product_of, run_daily_batch
+from retailstar.plans.landing import land_feeds_jsonl, run_landing_batch
 from retailstar.schemas import CUSTOMERS, PRODUCTS
 from retailstar.sources import landing
 
@@ -65,3 +65,11 @@ def test_land_feeds_jsonl_counts_and_checks(spark, small_root, tmp_path):
     counts = {(r.feed, r.ingest_date): r.lines for r in out.collect()}
     assert set(f for f, _ in counts) == {"customers", "products", "orders", "order_items"}
     assert all(v > 0 for v in counts.values())
+
+
+def test_batch_from_the_landing_zone_equals_the_batch_from_tables(spark, small_root, tmp_path):
+    raw = str(tmp_path / "raw")
+    land_feeds_jsonl(spark, small_root, raw=raw, run_dates=[D1])
+    landed = run_landing_batch(spark, raw, D1, str(tmp_path / "landed"))
+    assert sorted(map(tuple, landed.collect())) == sorted(
+        map(tuple, run_daily_batch(spark, small_root, D1, str(tmp_path / "tables")).collect()))
