@@ -49,7 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in order over the documents table."""
+    """All stages in order over the documents table.
+
+    NULL and blank texts fail the first stage.  Of repeated rows and near copies
+    the first document stays.  Scarce sources may come several times in the mix.
+    Columns are those of the documents, with the shard and slot added at the
+    end; an empty table gives an empty result, and without labels or benchmark
+    items nothing is learned or searched for.
+    """
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
