@@ -57,11 +57,14 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every unloadable line, with its reason, to a reject table
-    partitioned by run date, and return that table."""
+    partitioned by run date, and return that table.
+
+    The lines of all run dates are judged, so the whole table is replaced: a
+    date whose lines were corrected keeps no old rejects."""
     target = out if out is not None else scratch_path(spark, "rejects")
     bad = bad_lines(_lines(spark, root))
     (bad.hint("rebalance", "ingest_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(target))
+     .option("partitionOverwriteMode", "static").partitionBy("ingest_date").parquet(target))
     back = spark.read.schema(bad.schema).parquet(target)
     return back.select("file_name", "line_no", "feed", "ingest_date", "reason", "line")
 
@@ -89,7 +92,7 @@ def fact_from_landed_lines(spark: SparkSession, root: str, rejects: str | None =
     lines = _lines(spark, root)
     target = rejects if rejects is not None else scratch_path(spark, "rejects")
     (fl.malformed(lines).hint("rebalance", "ingest_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(target))
+     .option("partitionOverwriteMode", "static").partitionBy("ingest_date").parquet(target))
     orders = fl.feed_rows(lines, ORDERS)
     items = fl.feed_rows(lines, ORDER_ITEMS)
     o = first_per_key(orders.select("order_id", "ingest_date", "customer_id", "order_status",

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from retailstar.plans.landed import bad_lines
+from retailstar.plans.landed import bad_lines, quarantine_bad_lines
 from retailstar.schemas import CUSTOMERS, ORDER_ITEMS
 from retailstar.sources import feed_lines as fl
 
@@ -80,3 +80,13 @@ def test_only_a_whole_line_of_one_object_is_well_formed(spark):
              f"{good} x {good}": False, f"{good},{good}": False, f"{good},": False, f"\xa0{good}": False, "": False, "[]": False}
     rows = fl.parsed(spark.createDataFrame([(k,) for k in lines], "line string")).collect()
     assert {r.line: r.well_formed for r in rows} == lines
+
+
+def test_corrected_lines_leave_no_old_rejects(spark, tmp_path):
+    day, schema = dt.date(2026, 1, 5), "file_name string, feed string, ingest_date date, line_no long, line string, landed_at timestamp"
+    out = str(tmp_path / "rejects")
+    # Lines made up for the test: the first is cut off, the second is its correction.
+    for name, line, rejected in (("cut", '{"order_id": "o1"', 1), ("whole", '{"order_id": "o1"}', 0)):
+        rows = [("raw/dt=2026-01-05/orders.json", "orders", day, 1, line, dt.datetime(2026, 1, 5, 1))]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/feed_lines.parquet")
+        assert quarantine_bad_lines(spark, f"{tmp_path}/{name}", out).count() == rejected
