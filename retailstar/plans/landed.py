@@ -145,16 +145,17 @@ def _number(f: str) -> str:
             f"THEN CAST(trim(line ->> '$.\"{f}\"') AS DOUBLE) END")
 
 
-def _feed_sql(spec) -> str:
+def feed_sql(spec, lines: str = "feed_lines") -> str:
+    """SQL reading the well-formed lines of one feed from the table ``lines``."""
     cols = ", ".join(
         (_number(n) if str(t) == "DoubleType()" else _text(n)) + f" AS {n}" for n, t in spec.fields)
-    return (f"SELECT file_name, line_no, ingest_date, {cols} FROM feed_lines "
+    return (f"SELECT file_name, line_no, ingest_date, {cols} FROM {lines} "
             f"WHERE feed = '{spec.file}' AND {WELL_FORMED_SQL}")
 
 
-READ_LANDED_ITEM_LINES_SQL = _feed_sql(ORDER_ITEMS)
-READ_LANDED_CUSTOMER_LINES_SQL = _feed_sql(CUSTOMERS)
-READ_LANDED_ORDER_LINES_SQL = ("WITH r AS (" + _feed_sql(ORDERS) + ")\n"
+READ_LANDED_ITEM_LINES_SQL = feed_sql(ORDER_ITEMS)
+READ_LANDED_CUSTOMER_LINES_SQL = feed_sql(CUSTOMERS)
+READ_LANDED_ORDER_LINES_SQL = ("WITH r AS (" + feed_sql(ORDERS) + ")\n"
                                "SELECT file_name, line_no, ingest_date, order_id, customer_id, order_status, "
                                "order_purchase_timestamp AS purchase_text, "
                                + PURCHASE_TIME_SQL.format(t="order_purchase_timestamp") + " AS purchase_time FROM r")
@@ -179,7 +180,7 @@ SELECT feed, field, count(*) FILTER (WHERE ty <> 'NULL') AS lines_present,
             ELSE 'string' END AS inferred_type
 FROM t GROUP BY 1, 2"""
 
-FACT_FROM_LANDED_LINES_SQL = "WITH ro AS (" + _feed_sql(ORDERS) + "),\nri AS (" + _feed_sql(ORDER_ITEMS) + """),
+FACT_FROM_LANDED_LINES_SQL = "WITH ro AS (" + feed_sql(ORDERS) + "),\nri AS (" + feed_sql(ORDER_ITEMS) + """),
 o AS (SELECT * FROM ro QUALIFY row_number() OVER (PARTITION BY order_id, ingest_date
   ORDER BY customer_id NULLS LAST, order_status NULLS LAST, order_purchase_timestamp NULLS LAST,
            file_name NULLS LAST, line_no NULLS LAST) = 1),
