@@ -4,6 +4,7 @@ or on series whose answer is known."""
 import datetime as dt
 import math
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -75,6 +76,25 @@ def test_kmeans_assigns_every_person_once(spark):
     assert seg.where(F.col("distance").isNull() | (F.col("distance") < 0)).count() == 0
 
 
+@pytest.mark.parametrize("job", ["customer_kmeans_segments"])
+def test_models_compute_the_order_lines_once(spark, monkeypatch, job):
+    import os
+    from tests_support import data_dir
+    root = os.path.join(data_dir(), "sf0.001")
+    passed, fact_lines = spark.sparkContext.accumulator(0), models.fact_lines
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                passed.add(batch.num_rows)
+                yield batch
+        lines = fact_lines(*args)
+        return lines.mapInArrow(count, lines.schema)
+    monkeypatch.setattr(models, "fact_lines", counted)
+    getattr(models, job)(spark, root).collect()
+    assert passed.value == fact_lines(spark, root).count()
+
+
 def test_cancellation_model_learns_a_planted_signal(spark, tmp_path):
     from tests_support import write_signal_feeds
     root = write_signal_feeds(spark, str(tmp_path / "feeds"))
