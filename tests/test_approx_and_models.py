@@ -76,7 +76,7 @@ def test_kmeans_assigns_every_person_once(spark):
     assert seg.where(F.col("distance").isNull() | (F.col("distance") < 0)).count() == 0
 
 
-@pytest.mark.parametrize("job", ["customer_kmeans_segments", "order_cancellation_model"])
+@pytest.mark.parametrize("job", ["customer_kmeans_segments", "order_cancellation_model", "frequent_product_sets"])
 def test_models_compute_the_order_lines_once(spark, monkeypatch, job):
     import os
     from tests_support import data_dir
