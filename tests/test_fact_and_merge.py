@@ -82,3 +82,14 @@ def test_rejection_reason(spark, row, reason):
     schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string"
     df = spark.createDataFrame([row], schema)
     assert df.select(rejection_reason(DIM_CUSTOMER)).first()[0] == reason
+
+
+def test_first_loaded_lines_carry_only_the_columns_asked_for(spark):
+    row = "DATE'2026-01-05' AS ingest_date, TIMESTAMP_NTZ'2026-01-05 01:00:00' AS landed_at"
+    orders = spark.sql(f"SELECT id AS order_id, 'c' AS customer_id, 'new' AS order_status, '2026-01-04T10:00:00' AS order_purchase_timestamp, {row} FROM range(3)")
+    items = spark.sql(f"SELECT id AS order_id, id AS order_item_id, 'p' AS product_id, 's' AS seller_id, rand() AS price, rand() AS freight_value, {row} FROM range(3)")
+    prices = first_loaded_lines(orders, items).select("order_item_id", "price")
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    after_join = plan.split("Join")[0]
+    assert "price" in after_join and "freight_value" not in after_join
+    assert prices.count() == 3
