@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.near_duplicates import MIXERS, _mix
@@ -192,8 +192,8 @@ def _shared_regions(packed: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _owned_strings(firsts: DataFrame) -> DataFrame:
-    """For every string of the regions (key, digest, region, owner) the
-    smallest owner of any region that contains it.
+    """For every region (key, digest, region, owner) its spans of strings, each
+    with the smallest owner of any region that contains them.
 
     Equal strings are reduced in each task before they meet, so neither a
     common string nor a common key fills one task.
@@ -203,8 +203,13 @@ def _owned_strings(firsts: DataFrame) -> DataFrame:
                .withColumn("string", F.expr(f"substring(region, from + 1, {WINDOW})")))
     # Read back, the owners are exchanged anew, and Spark can split a skewed join.
     least = written(firsts.sparkSession, strings.groupBy("string").agg(F.min("owner").alias("owner")), "strings")
-    return strings.drop("owner").join(least, "string").select(
-        "key", "digest", F.col("from").cast("long"), (F.col("from") + WINDOW).cast("long").alias("to"), "owner")
+    # Consecutive strings of one region with one owner make one span.
+    region = Window.partitionBy("key", "digest").orderBy("from")
+    owned = strings.drop("owner").join(least, "string").select("key", "digest", "from", "owner")
+    owned = owned.withColumn("new", (F.col("owner") != F.lag("owner", 1, -1).over(region)).cast("int"))
+    owned = owned.withColumn("span", F.sum("new").over(region)).groupBy("key", "digest", "span").agg(
+        F.min("from").alias("from"), (F.max("from") + WINDOW).alias("to"), F.first("owner").alias("owner"))
+    return owned.groupBy("key", "digest").agg(F.collect_list(F.struct("from", "to", "owner")).alias("owned"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -229,16 +234,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         # Consecutive strings of one region with one owner make one span.
         first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (owner[1:] != owner[:-1])]))
         last = np.append(first[1:], len(text)) - 1
-        return pa.table({"key": block["key"].take(text[first]), "digest": block["digest"].take(text[first]),
-                         "from": start[first], "to": start[last] + WINDOW, "owner": owner[first]})
+        spans = pa.StructArray.from_arrays([pa.array(start[first], pa.int32()), pa.array(start[last] + WINDOW, pa.int32()),
+                                            pa.array(owner[first])], ["from", "to", "owner"])
+        ends = np.searchsorted(text[first], np.arange(len(block) + 1))
+        return pa.table({"key": block["key"], "digest": block["digest"],
+                         "owned": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)})
     crowd = F.col("key").isin(crowded)
     owned = firsts.where(~crowd).groupBy("block").applyInArrow(
-        compare, "key long, digest long, from long, to long, owner long")
+        compare, "key long, digest long, owned array<struct<from: int, to: int, owner: long>>")
     if crowded:
         owned = owned.unionByName(_owned_strings(firsts.where(crowd)))
-    return (found.select("doc_id", "start", "key", "digest").join(owned, ["key", "digest"]).where("owner < doc_id")
-            .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"),
-                                                           (F.col("start") + F.col("to")).alias("to"))).alias("spans")))
+    # One row per region, so a common region meets as many rows as it has places.
+    spans = F.expr("transform(filter(owned, o -> o.owner < doc_id),"
+                   " o -> named_struct('from', bigint(start + o.from), 'to', bigint(start + o.to)))").alias("spans")
+    return (found.select("doc_id", "start", "key", "digest").join(owned, ["key", "digest"]).select("doc_id", spans)
+            .where(F.size("spans") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -67,6 +67,15 @@ def test_crowded_keys_are_not_gathered_in_one_block(spark, monkeypatch):
     assert largest.value < 120 * repeats.WINDOW
 
 
+def test_strings_of_a_region_come_as_spans_in_one_row(spark):
+    text = prose(70, 40).encode()[:120]
+    regions = [(1, 1, text[:90], 7), (1, 1, text[:90], 3), (1, 2, text[20:120], 5), (1, 3, text[30:85], 1)]
+    rows = repeats._owned_strings(spark.createDataFrame(regions, "key long, digest long, region binary, owner long")).collect()
+    assert {r.digest: sorted((o["from"], o.to, o.owner) for o in r.owned) for r in rows} == {
+        1: [(0, 79, 3), (30, 85, 1), (36, 90, 3)], 2: [(0, 59, 3), (10, 65, 1), (16, 70, 3), (21, 100, 5)], 3: [(0, 55, 1)]}
+    assert len(rows) == 3
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "y" * 80), (None, "y" * 80), (3, "y" * 80), (3, "y" * 80)], "doc_id long, text string")
     assert [r.n_removed for r in repeats.without_repeats(docs).collect()] == [0] * 4
