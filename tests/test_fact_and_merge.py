@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from retailstar.operators.fact import first_loaded_lines, lines_per_run_date
+from retailstar.operators.fact import first_loaded_lines, lines_by_item, lines_per_run_date
 from retailstar.operators.merge import conform, insert_new, rejection_reason, upsert
 from retailstar.schemas import DIM_CUSTOMER
 
@@ -93,3 +95,20 @@ def test_first_loaded_lines_carry_only_the_columns_asked_for(spark):
     after_join = plan.split("Join")[0]
     assert "price" in after_join and "freight_value" not in after_join
     assert prices.count() == 3
+
+
+def test_repeats_are_ordered_by_the_text_of_their_ids(spark):
+    uuid = "0a1b2c3d-4e5f-6071-8293-a4b5c6d7e8f9"
+    orders = spark.createDataFrame([(o, f"of {o}", "shipped", None, D1, T) for o in (uuid, "zz")], ORDER)
+    items = spark.createDataFrame([(o, f"{uuid}_1", "p1", "s1", 10.0, 1.0, D1, T) for o in ("zz", uuid)], ITEM)
+    line = first_loaded_lines(orders, items).first()
+    assert (line.order_item_id, line.order_id, line.customer_id) == (f"{uuid}_1", uuid, f"of {uuid}")
+
+
+def test_lines_dealt_by_item_are_not_exchanged_again(spark):
+    orders, items = spark.createDataFrame([], ORDER), spark.createDataFrame([], ITEM)
+    lines = lines_by_item(orders, items, "item")
+    firsts = lines.withColumn("first", F.min("ingest_date").over(Window.partitionBy("item")))
+    exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (lines, firsts)]
+    assert exchanges[0] == exchanges[1] > 0
+    assert lines.drop("item").columns == lines_per_run_date(orders, items).columns
