@@ -15,6 +15,15 @@ class LandingMismatch(AssertionError):
     """The landed files do not read back as the rows that were landed."""
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables of text, numbers and dates hold the same rows equally
+    often, in any order.  Only a 128-bit digest of each row is exchanged."""
+    def digests(df, sign):
+        return df.select(F.unhex(F.md5(F.to_json(F.struct(*one.columns)))).alias("row"), F.lit(sign).alias("n"))
+    counts = digests(one, 1).unionByName(digests(other, -1)).groupBy("row").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") != 0).isEmpty()
+
+
 def land_feeds_jsonl(spark: SparkSession, root: str, raw: str | None = None,
                      run_dates=None) -> DataFrame:
     """Land each feed under its run dates as JSON Lines, read every landed
@@ -36,9 +45,7 @@ def land_feeds_jsonl(spark: SparkSession, root: str, raw: str | None = None,
         back = landing.read_landing(spark, target, spec).where(F.col("ingest_date").isin(dates))
         source = feed.where(F.col("ingest_date").isin(dates)).select(*spec.field_names, "ingest_date")
         back_rows = back.select(*spec.field_names, "ingest_date")
-        missing = source.exceptAll(back_rows).limit(1).count()
-        extra = back_rows.exceptAll(source).limit(1).count()
-        if missing or extra:
+        if not same_rows(source, back_rows):
             raise LandingMismatch(f"{spec.file}: landed files differ from the input rows")
         reports.append(back.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("lines"))
                        .select(F.lit(spec.file).alias("feed"), "ingest_date", "lines"))

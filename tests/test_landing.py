@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from retailstar.plans.batch import dim_product_of, run_daily_batch
-from retailstar.plans.landing import land_feeds_jsonl, run_landing_batch
+from retailstar.plans.landing import land_feeds_jsonl, run_landing_batch, same_rows
 from retailstar.schemas import CUSTOMERS, PRODUCTS
 from retailstar.sources import landing
 
@@ -73,3 +73,12 @@ def test_batch_from_the_landing_zone_equals_the_batch_from_tables(spark, small_r
     landed = run_landing_batch(spark, raw, D1, str(tmp_path / "landed"))
     assert sorted(map(tuple, landed.collect())) == sorted(
         map(tuple, run_daily_batch(spark, small_root, D1, str(tmp_path / "tables")).collect()))
+
+
+def test_same_rows_counts_repeats_and_tells_null_from_empty(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "name string, price double, day date")
+    a, b, c = ("a", 0.1 + 0.2, D1), ("a", 0.3, D1), (None, 1.0, D2)
+    assert same_rows(table(a, a, c), table(c, a, a))
+    for other in ((a, c), (a, a, a), (a, a, c, c), (a, b, c), (a, a, ("", 1.0, D2)), (a, a, (None, 1.0, D1))):
+        assert not same_rows(table(a, a, c), table(*other))
